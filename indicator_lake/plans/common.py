@@ -47,14 +47,22 @@ SELECT DATABASE_ID, {PARSED_PERIOD_SQL} AS TIME_PERIOD, {PARSED_VALUE_SQL} AS OB
 FROM raw_observations
 """
 # Series rows: typed period and value with the series columns, nulls dropped;
-# period values: the mean of a series' rows per period.
-SERIES_VALUES_SQL = f"""
-SELECT DATABASE_ID, INDICATOR, REF_AREA, SEX, AGE, URBANISATION, COMP_BREAKDOWN_1, TIME_PERIOD, avg(OBS_VALUE) AS value
-FROM (
+# period values: the mean of a series' rows per period. The dataset variant
+# also keeps DATABASE_ID in the grouping.
+_SERIES_ROWS_SQL = f"""
   SELECT DATABASE_ID, INDICATOR, REF_AREA, SEX, AGE, URBANISATION, COMP_BREAKDOWN_1,
          {PARSED_PERIOD_SQL} AS TIME_PERIOD, {PARSED_VALUE_SQL} AS OBS_VALUE
   FROM raw_observations
-) r
+"""
+SERIES_VALUES_SQL = f"""
+SELECT INDICATOR, REF_AREA, SEX, AGE, URBANISATION, COMP_BREAKDOWN_1, TIME_PERIOD, avg(OBS_VALUE) AS value
+FROM ({_SERIES_ROWS_SQL}) r
+WHERE TIME_PERIOD IS NOT NULL AND OBS_VALUE IS NOT NULL
+GROUP BY ALL
+"""
+SERIES_VALUES_BY_DATASET_SQL = f"""
+SELECT DATABASE_ID, INDICATOR, REF_AREA, SEX, AGE, URBANISATION, COMP_BREAKDOWN_1, TIME_PERIOD, avg(OBS_VALUE) AS value
+FROM ({_SERIES_ROWS_SQL}) r
 WHERE TIME_PERIOD IS NOT NULL AND OBS_VALUE IS NOT NULL
 GROUP BY ALL
 """
