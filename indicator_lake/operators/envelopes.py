@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.envelopes import OK, elements, envelope_status, field_text, value_length
+from ..functions.timestamps import ntz_micros
 
 OBSERVATION_FIELDS = ("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "SEX",
                       "COMMENT_OBS", "DATA_SOURCE")
@@ -98,21 +99,16 @@ def failure_report(validated: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
 
 
-def _micros(c: str):
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            F.col(c).cast("timestamp_ntz"))
-
-
 def landing_report(fetches: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per dataset: fetches, late landings, greatest delay and out-of-order arrivals.
 
     A fetch is out of order when another fetch of the same url was made later
     but landed strictly earlier.
     """
-    delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
+    delay = ntz_micros("landed_at") - ntz_micros("fetched_at")
     later = Window.partitionBy("url").orderBy(F.col("_neg_fetched")).rangeBetween(Window.unboundedPreceding, -1)
     marked = (fetches.select("dataset", "url", "fetched_at", "landed_at", delay.alias("_delay"),
-                             (-_micros("fetched_at")).alias("_neg_fetched"))
+                             (-ntz_micros("fetched_at")).alias("_neg_fetched"))
               .withColumn("_min_landed_later", F.min("landed_at").over(later)))
     ooo = F.col("_min_landed_later").isNotNull() & (F.col("_min_landed_later") < F.col("landed_at"))
     return marked.groupBy("dataset").agg(
