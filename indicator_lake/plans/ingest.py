@@ -256,6 +256,14 @@ def table_landing_job(spark: SparkSession, source_dir: str, lake_root: str | Non
     return land_tables(spark, tables, lake)
 
 
+TABLE_LANDING_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS n_columns, "
+    f"(SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns "
+    f"WHERE table_name = '{t}') AS header, (SELECT count(*) > 0 FROM {t}) AS written"
+    for t in RELATIONAL_TABLES)
+
+
 # The ingest round ---------------------------------------------------------
 
 INGEST_COLUMNS = ("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS")
