@@ -29,29 +29,39 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around values: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (no regular expression involved)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def value_outcome(c: str | Column) -> Column:
     """'missing', 'number' or 'junk' for a raw OBS_VALUE text."""
     c = _col(c)
+    t = trim_space(c)
     return (
-        F.when(c.isNull() | c.rlike(BLANK_PATTERN), F.lit(MISSING))
-        .when(trim_space(c).rlike(NUMBER_PATTERN), F.lit(NUMBER))
+        F.when(c.isNull() | (t == ""), F.lit(MISSING))
+        .when(t.rlike(NUMBER_PATTERN), F.lit(NUMBER))
         .otherwise(F.lit(JUNK))
     )
 
 
 def parse_value(c: str | Column, fill: float | None = 0.0) -> Column:
-    """Raw OBS_VALUE text to double: missing gives ``fill``, junk gives null."""
+    """Raw OBS_VALUE text to double: missing gives ``fill``, junk gives null.
+
+    One trim and one pattern match per row; the cast only runs on text the
+    pattern accepted.
+    """
     c = _col(c)
-    trimmed = trim_space(c)
+    t = trim_space(c)
     missing = F.lit(fill).cast("double") if fill is not None else F.lit(None).cast("double")
     return (
-        F.when(c.isNull() | c.rlike(BLANK_PATTERN), missing)
-        .when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+        F.when(c.isNull() | (t == ""), missing)
+        .when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 
@@ -59,9 +69,8 @@ def parse_value(c: str | Column, fill: float | None = 0.0) -> Column:
 def parse_period(c: str | Column) -> Column:
     """Raw TIME_PERIOD text to int; null when it is not an integer."""
     c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), trim_space(c).try_cast("int")).otherwise(
-        F.lit(None).cast("int")
-    )
+    t = trim_space(c)
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def typed_observations(raw: DataFrame, keep: tuple[str, ...] = (), fill: float | None = 0.0) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.timestamps import iso_text, landing_text
 from ..functions.values import typed_observations
 from ..lake import Lake
 from ..operators import envelopes, stats
-from ..sources import csv_io, rest
+from ..sources import csv_io, rest, serving
 from ..sources.landed import api_pages, fetch_requests, read_landed
 from .common import lake_for
 
@@ -340,8 +340,9 @@ def api_to_refined_stats(spark: SparkSession, source_dir: str, lake_root: str |
     csv_io.write_csv(flat, lake.raw("current_observations"), partition_by=["dataset"])
     write_trusted(typed_observations(flat), lake)
     refined = stats.stats_by_area_dataset(read_trusted(spark, lake), exact=True)
-    csv_io.write_csv(refined, lake.refined("stats_country_indicator_exact"), partition_by=["DATABASE_ID"])
-    return refined
+    path = lake.refined("stats_country_indicator_exact")
+    csv_io.write_csv(refined, path, partition_by=["DATABASE_ID"])
+    return serving.read_partitioned_stats(spark, path)
 
 
 def _api_to_refined_stats_sql() -> str:
