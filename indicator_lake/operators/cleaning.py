@@ -133,6 +133,14 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
                       reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def union_datasets(*dfs: DataFrame) -> DataFrame:
+    """``UNION ALL`` of per-dataset tables by column name; duplicates are kept."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Exact repeated rows collapsed to one (null equal to null)."""
     return raw.dropDuplicates()

@@ -24,9 +24,17 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
-def validate(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Adds envelope_status and n_elements (length of ``value`` when it is an array)."""
-    return pages.withColumn("envelope_status", envelope_status(body)).withColumn("n_elements", value_length(body))
+def validate(pages: DataFrame, body: str = "body", on_error: str = "report") -> DataFrame:
+    """Adds envelope_status and n_elements (length of ``value`` when it is an array).
+
+    With ``on_error="raise"`` the first unusable body fails the job instead of
+    being reported.
+    """
+    status = envelope_status(body)
+    if on_error == "raise":
+        status = F.when(status == OK, status).otherwise(
+            F.raise_error(F.concat(F.lit("unusable API answer: "), status)).cast("string"))
+    return pages.withColumn("envelope_status", status).withColumn("n_elements", value_length(body))
 
 
 def flatten(pages: DataFrame, fields=OBSERVATION_FIELDS, carry=("fetch_id", "url")) -> DataFrame:
