@@ -32,9 +32,12 @@ def envelope_status(body: str | Column) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     v = _parsed(body)
     top = F.schema_of_variant(v)
-    has_value = F.array_contains(F.coalesce(F.json_object_keys(body), F.array().cast("array<string>")), "value")
+    # A missing key gives SQL NULL; a key holding JSON null gives a variant null.
+    has_value = F.try_variant_get(v, "$.value", "variant").isNotNull()
     arr = F.try_variant_get(v, "$.value", "array<variant>")
-    bad_element = F.exists(arr, lambda e: e.isNull() | ~F.startswith(F.schema_of_variant(e), F.lit("OBJECT")))
+    # Cast to objects: an element that is not an object (JSON null included) becomes null.
+    objects = F.try_variant_get(v, "$.value", "array<map<string,variant>>")
+    bad_element = objects.isNull() | F.exists(objects, lambda e: e.isNull())
     return (F.when(body.isNull() | v.isNull(), F.lit(MALFORMED))
             .when(~top.startswith("OBJECT") | ~has_value, F.lit(MISSING_VALUE))
             .when(arr.isNull() | (F.size(arr) == 0), F.lit(EMPTY_VALUE))
