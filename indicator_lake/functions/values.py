@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-BLANK_PATTERN = r"^\s*$"
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
-FOUR_DIGIT_YEAR_PATTERN = r"^[0-9]{4}$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+FOUR_DIGIT_YEAR_PATTERN = r"^[0-9]{4}\z"
 
 MISSING, NUMBER, JUNK = "missing", "number", "junk"
 
@@ -70,7 +68,7 @@ def parse_period(c: str | Column) -> Column:
     """Raw TIME_PERIOD text to int; null when it is not an integer."""
     c = _col(c)
     t = trim_space(c)
-    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("int")).otherwise(F.lit(None).cast("int"))
 
 
 def typed_observations(raw: DataFrame, keep: tuple[str, ...] = (), fill: float | None = 0.0) -> DataFrame:

@@ -26,8 +26,8 @@ def typed_rows_with(spark: SparkSession, source_dir: str, keep: tuple[str, ...])
     return typed_observations(raw, keep=keep)
 
 
-# Reference SQL (DuckDB dialect) for the typing rules, over a table or view
-# named raw_observations. Query modules build their reference SQL on it.
+# Cross-check SQL (DuckDB dialect) for the typing rules, over a table or view
+# named raw_observations. Query modules build their cross-check SQL on it.
 PARSED_VALUE_SQL = (
     "CASE WHEN OBS_VALUE IS NULL OR regexp_matches(OBS_VALUE, '^\\s*$') THEN 0.0 "
     "WHEN regexp_matches(regexp_replace(OBS_VALUE, '^\\s+|\\s+$', '', 'g'), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$') "

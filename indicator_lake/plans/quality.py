@@ -31,17 +31,24 @@ def indicator_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     v = parse_value("OBS_VALUE")
     p = parse_period("TIME_PERIOD")
     usable_p = F.when(v.isNotNull(), p)
-    return raw.groupBy("DATABASE_ID", "INDICATOR").agg(
+    # First one row per (indicator, series, unit), then distinct counts over
+    # that much smaller table instead of over raw rows.
+    per_series = raw.groupBy("DATABASE_ID", "INDICATOR", "REF_AREA", _series_key().alias("_s"), "UNIT_MEASURE").agg(
+        F.count("*").alias("_rows"), F.count(v).alias("_values"),
+        F.min(usable_p).alias("_first"), F.max(usable_p).alias("_last"),
+        F.count(F.when(F.col("OBS_STATUS") == "E", 1)).alias("_est"),
+        F.count(F.when(F.col("LATEST_DATA") == "True", 1)).alias("_latest"))
+    return per_series.groupBy("DATABASE_ID", "INDICATOR").agg(
         F.min("UNIT_MEASURE").alias("unit"),
         F.countDistinct("UNIT_MEASURE").alias("n_units"),
-        F.count("*").alias("n_rows"),
-        F.count(v).alias("n_values"),
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.sum("_values").cast("long").alias("n_values"),
         F.countDistinct("REF_AREA").alias("n_areas"),
-        F.countDistinct(_series_key()).alias("n_series"),
-        F.min(usable_p).alias("first_period"),
-        F.max(usable_p).alias("last_period"),
-        F.count(F.when(F.col("OBS_STATUS") == "E", 1)).alias("n_estimated"),
-        F.count(F.when(F.col("LATEST_DATA") == "True", 1)).alias("n_latest"),
+        F.countDistinct("_s").alias("n_series"),
+        F.min("_first").alias("first_period"),
+        F.max("_last").alias("last_period"),
+        F.sum("_est").cast("long").alias("n_estimated"),
+        F.sum("_latest").cast("long").alias("n_latest"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs."""
+"""Cross-check SQL (DuckDB dialect) for the final state of the streaming jobs."""
 
 from ..plans.ingest import ENVELOPE_FLATTEN_SQL, _VALIDATED_SQL
 from ..plans.common import TRUSTED_ROWS_SQL

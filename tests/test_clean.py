@@ -5,7 +5,7 @@ from tests.conftest import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_clean_job_matches_reference(spark, request, which, tmp_path):
+def test_clean_job_matches_sql(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     got = clean.clean_job(spark, d, lake_root=str(tmp_path / "lake"))
     assert_same_rows(got, duck(d, clean.TRUSTED_SQL))
@@ -36,7 +36,7 @@ def test_value_parsing_rules(spark):
                                   "duplicate_observation_report", "conflicting_observation_report",
                                   "dedup_observations", "raw_csv_roundtrip"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_reports_match_reference(spark, request, which, name, tmp_path):
+def test_reports_match_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
     fn = getattr(clean, name)
     sql = getattr(clean, name.upper() + "_SQL")

@@ -17,7 +17,7 @@ LAKE = {"rest_fetch", "payload_archive", "ingest_job", "api_to_refined_stats", "
                                   "late_landing_report", "page_coverage", "iso_timestamps", "ingest_job",
                                   "api_to_refined_stats"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_ingest_reports_match_reference(spark, request, which, name, tmp_path):
+def test_ingest_reports_match_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
     kwargs = {"lake_root": str(tmp_path / "lake")} if name in LAKE else {}
     got = getattr(ingest, name)(spark, d, **kwargs)

@@ -10,7 +10,7 @@ from tests.conftest import assert_same_rows, duck
 @pytest.mark.parametrize("name", ["price_clean_bars", "price_daily_returns", "price_monthly_bars",
                                   "price_rolling_volatility", "price_gap_report", "price_history_job"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_prices_match_reference(spark, request, which, name, tmp_path):
+def test_prices_match_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
     kwargs = {"lake_root": str(tmp_path / "lake")} if name == "price_history_job" else {}
     got = getattr(prices, name)(spark, d, **kwargs)

@@ -6,7 +6,7 @@ from tests.conftest import assert_same_rows, duck
 
 @pytest.mark.parametrize("name", ["indicator_catalog", "area_quality_report"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_quality_reports_match_reference(spark, request, which, name):
+def test_quality_reports_match_sql(spark, request, which, name):
     d = request.getfixturevalue(which)
     assert_same_rows(getattr(quality, name)(spark, d), duck(d, getattr(quality, name.upper() + "_SQL")))
 

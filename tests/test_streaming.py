@@ -14,7 +14,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_stream_final_state_matches_reference(spark, request, which, name, tmp_path):
+def test_stream_final_state_matches_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
     got = JOBS[name](spark, d, root=str(tmp_path / "s"))
     assert_same_rows(got, duck(d, getattr(sql, name.upper() + "_SQL")), rel=1e-9)
