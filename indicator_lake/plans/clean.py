@@ -38,8 +38,14 @@ def clean(raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
 
 
 def write_trusted(df: DataFrame, lake: Lake) -> None:
-    """Write trusted rows, one folder per dataset; each dataset present replaces its previous folder."""
-    w = df.write.mode("overwrite").partitionBy("DATABASE_ID").option("partitionOverwriteMode", "dynamic")
+    """Write trusted rows, one folder per dataset; each dataset present replaces its previous folder.
+
+    Folders are named by a copy of the dataset column, and DATABASE_ID itself
+    stays in the files, so every value (an empty one included) reads back as
+    it was written.
+    """
+    w = (df.withColumn("dataset", F.col("DATABASE_ID")).write.mode("overwrite").partitionBy("dataset")
+         .option("partitionOverwriteMode", "dynamic"))
     if lake.trusted_format == "csv":
         w.options(**csv_io.WRITE_OPTIONS).csv(lake.trusted_observations)
     else:
@@ -48,7 +54,7 @@ def write_trusted(df: DataFrame, lake: Lake) -> None:
 
 def read_trusted(spark: SparkSession, lake: Lake) -> DataFrame:
     """All trusted datasets as one table (``UNION ALL`` of the dataset folders)."""
-    r = spark.read.schema(TRUSTED_SCHEMA)
+    r = spark.read.schema(TRUSTED_SCHEMA).option("basePath", lake.trusted_observations)
     if lake.trusted_format == "csv":
         df = r.options(**csv_io.READ_OPTIONS).csv(lake.trusted_observations)
     else:

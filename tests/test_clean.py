@@ -59,3 +59,15 @@ def test_clean_drops_constant_extra_columns(spark):
     out = clean.clean(raw, extra_columns=("FREQ", "NOTE", "FLAG", "OBS_ID"))
     assert out.columns == ["DATABASE_ID", "TIME_PERIOD", "OBS_VALUE", "REF_AREA", "OBS_ID"]
     assert sorted(r.OBS_VALUE for r in out.collect()) == [0.0, 1.0]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_trusted_zone_keeps_every_dataset_value(spark, tmp_path, fmt):
+    from indicator_lake.lake import Lake
+    # Made-up rows, one with an empty dataset code.
+    raw = spark.createDataFrame([("", "2000", "1", "A"), ("D/1", "2001", " 2 ", "B"), ("D/1", None, "x", None)],
+                                "DATABASE_ID string, TIME_PERIOD string, OBS_VALUE string, REF_AREA string")
+    lake = Lake(str(tmp_path / "lake"), trusted_format=fmt)
+    got = sorted(clean.run_clean(spark, raw, lake).collect(), key=str)
+    assert sorted(map(tuple, got), key=str) == sorted([("", 2000, 1.0, "A"), ("D/1", 2001, 2.0, "B"),
+                                                        ("D/1", None, None, None)], key=str)

@@ -25,6 +25,7 @@ def test_ingest_reports_match_sql(spark, request, which, name, tmp_path):
 
 
 def test_envelope_statuses(spark):
+    # Made-up answer bodies, some deliberately broken.
     bodies = [('{"value":[{"a":1,"b":null},{"a":"2","c":{"z":1}}]}', "ok", 2), ("{}", "missing_value", None),
               ('{"value":[]}', "empty_value", 0), ('{"value":null}', "empty_value", None),
               ('{"value":{"a":1}}', "empty_value", None), ('{"value":[{"a":1},3]}', "non_object", 2),
@@ -37,6 +38,7 @@ def test_envelope_statuses(spark):
 
 
 def test_flatten_keeps_number_text_and_json(spark):
+    # A made-up answer body.
     body = '{"value":[{"OBS_VALUE":1.50,"SEX":true,"DATA_SOURCE":{"n":"é","v":[1, 2.0]},"REF_AREA":"X"},{"OBS_VALUE":1.234E+05}]}'
     pages = spark.createDataFrame([(1, "u", body)], "fetch_id bigint, url string, body string")
     rows = envelopes.flatten(pages, ("OBS_VALUE", "SEX", "DATA_SOURCE", "REF_AREA", "INDICATOR")).orderBy("element_index").collect()
@@ -70,6 +72,7 @@ def test_fetch_sends_each_request_once(spark, tmp_path):
 
 
 def test_archive_replaces_only_its_dataset(spark, tmp_path):
+    # Made-up answers.
     path = str(tmp_path / "archive")
     schema = "dataset string, url string, fetch_id bigint, http_status int, body string"
     rest.archive(spark.createDataFrame([("A", "a1", 1, 200, "x"), ("B", "b1", 2, 200, "y")], schema), path)
