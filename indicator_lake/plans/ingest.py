@@ -41,10 +41,10 @@ FROM fetch_requests GROUP BY method, url
 """
 
 
-def replay_transport_from_pages(spark: SparkSession, pages: DataFrame, scratch: str, buckets: int = 64):
+def replay_transport_from_pages(spark: SparkSession, pages: DataFrame, scratch: str):
     """Record the current answer of every url from a page log; returns a transport factory."""
     path = f"{scratch}/recorded_answers"
-    rest.record_answers(envelopes.current_answers(pages), path, buckets)
+    buckets = rest.record_answers(envelopes.current_answers(pages), path)
     return lambda: rest.ReplayTransport(path, buckets)
 
 
@@ -276,7 +276,8 @@ def run_ingest(spark: SparkSession, plan: DataFrame, transport_factory, lake: La
     Fetches each distinct request once, archives every 200 body verbatim per
     dataset, flattens valid envelopes into raw rows written per dataset as
     headered CSV (columns sorted, header checked on read), lands the
-    relational tables, and records failed requests.
+    relational tables (skipped empty ones are reported in ``_landing_report``),
+    and records failed requests in ``_ingest_failures``.
     """
     ans = run_fetch(spark, plan, transport_factory, lake, round_id).persist()
     rest.archive(ans, lake.raw("api_archive"))
@@ -292,7 +293,7 @@ def run_ingest(spark: SparkSession, plan: DataFrame, transport_factory, lake: La
     columns = ["url", "element_index", *sorted(FIELDS)]
     csv_io.write_csv(flat.select("dataset", *columns), lake.raw("observations"), partition_by=["dataset"],
                      dynamic=True)
-    land_tables(spark, tables, lake)
+    land_tables(spark, tables, lake).write.mode("overwrite").parquet(lake.raw("_landing_report", round_id))
     back = csv_io.read_csv(spark, lake.raw("observations"),
                            schema=csv_io.text_schema(["url", "element_index", *sorted(FIELDS), "dataset"]),
                            multiline=True)

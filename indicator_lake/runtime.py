@@ -88,12 +88,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     return left.join(renamed, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Equality on every key, with null equal to null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
