@@ -38,10 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise ValueError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder (HDFS, object store) for it"
         )
+    # Local mode only: a private folder, registered on the context so later
+    # calls (and RDD checkpoints) find it.
     root = tempfile.mkdtemp(prefix="indicator-lake-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

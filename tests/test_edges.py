@@ -65,3 +65,43 @@ def test_constant_values_give_null_r2(spark):
     assert m.r2 is None and m.rmse == 0.0
     t = models.trend_per_group(rows, ["DATABASE_ID"]).collect()[0]
     assert t.r2 is None
+
+
+class _Context:
+    """A stand-in SparkContext without a checkpoint folder."""
+
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, d):
+        self.folder = d + "/run"
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+        self.conf = _Conf()
+
+
+def test_checkpoint_folder_when_unset():
+    from indicator_lake import runtime
+
+    local = _Session("local[2]")
+    assert runtime.checkpoint_root(local) == runtime.checkpoint_root(local)
+    with pytest.raises(ValueError):
+        runtime.checkpoint_root(_Session("yarn"))
+
+
+def test_checkpoint_folder_from_session(spark):
+    from indicator_lake import runtime
+
+    assert runtime.checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
