@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from ..functions.envelopes import OK, elements, envelope_status, field_text, value_length
 from ..functions.timestamps import ntz_micros
 
+PAGES_PER_FLUSH = 500
+
 OBSERVATION_FIELDS = ("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "SEX",
                       "COMMENT_OBS", "DATA_SOURCE")
 
@@ -51,12 +53,12 @@ def flatten(pages: DataFrame, fields=OBSERVATION_FIELDS, carry=("fetch_id", "url
                                T.StructField("element_index", T.IntegerType(), False),
                                *[T.StructField(f, T.StringType(), True) for f in fields]])
 
+    names = [*carry, "element_index", *fields]
+
     def run(batches):
+        out = {c: [] for c in names}
+        pending = 0
         for pdf in batches:
-            out = {c: [] for c in carry}
-            out["element_index"] = []
-            for f in fields:
-                out[f] = []
             for row in pdf.itertuples(index=False):
                 rec = row._asdict()
                 for i, el in enumerate(elements(rec["body"])):
@@ -65,7 +67,15 @@ def flatten(pages: DataFrame, fields=OBSERVATION_FIELDS, carry=("fetch_id", "url
                     out["element_index"].append(i)
                     for f in fields:
                         out[f].append(field_text(el.get(f)))
-            yield pd.DataFrame(out, columns=[*carry, "element_index", *fields])
+                pending += 1
+                # Flush every few hundred pages so a worker never holds a whole
+                # Arrow batch worth of flattened elements.
+                if pending >= PAGES_PER_FLUSH:
+                    yield pd.DataFrame(out, columns=names)
+                    out = {c: [] for c in names}
+                    pending = 0
+        if pending:
+            yield pd.DataFrame(out, columns=names)
 
     return pages.select(*carry, "body").mapInPandas(run, out_schema)
 
