@@ -337,9 +337,14 @@ def api_to_refined_stats(spark: SparkSession, source_dir: str, lake_root: str |
 
     lake = lake_for(spark, lake_root)
     cur = current_snapshots(api_pages(spark, source_dir))
-    flat = envelopes.flatten(cur, ("DATABASE_ID", "REF_AREA", "TIME_PERIOD", "OBS_VALUE"), carry=("dataset", "url"))
-    csv_io.write_csv(flat, lake.raw("current_observations"), partition_by=["dataset"])
-    write_trusted(typed_observations(flat), lake)
+    fields = ("DATABASE_ID", "REF_AREA", "TIME_PERIOD", "OBS_VALUE")
+    flat = envelopes.flatten(cur, fields, carry=("dataset", "url"))
+    raw_path = lake.raw("current_observations")
+    csv_io.write_csv(flat, raw_path, partition_by=["dataset"])
+    # Trusted rows come from the raw rows just written, so bodies are parsed once.
+    raw = csv_io.read_csv(spark, raw_path, schema=csv_io.text_schema(["url", "element_index", *fields, "dataset"]),
+                          multiline=True)
+    write_trusted(typed_observations(raw), lake)
     refined = stats.stats_by_area_dataset(read_trusted(spark, lake), exact=True)
     path = lake.refined("stats_country_indicator_exact")
     csv_io.write_csv(refined, path, partition_by=["DATABASE_ID"])
