@@ -279,9 +279,9 @@ def run_ingest(spark: SparkSession, plan: DataFrame, transport_factory, lake: La
     relational tables (skipped empty ones are reported in ``_landing_report``),
     and records failed requests in ``_ingest_failures``.
     """
-    ans = run_fetch(spark, plan, transport_factory, lake, round_id).persist()
+    ans = run_fetch(spark, plan, transport_factory, lake, round_id)
     rest.archive(ans, lake.raw("api_archive"))
-    v = envelopes.validate(ans)
+    v = envelopes.validate(ans).persist()
     ok = (F.col("http_status") == 200) & (F.col("envelope_status") == OK)
     reason = (F.when(F.col("http_status").isNull(), F.coalesce(F.col("error"), F.lit("no answer")))
               .when(F.col("http_status") != 200, F.concat(F.lit("http "), F.col("http_status").cast("string")))
