@@ -46,3 +46,49 @@ def test_restart_counts_nothing_twice(spark, request, tmp_path, name, table, whi
         got = JOBS[name](spark, str(src), root=root)
         got = JOBS[name](spark, str(src), root=root)  # a restart with nothing new changes nothing
     assert_same_rows(got, duck(odd, getattr(sql, name.upper() + "_SQL")), rel=1e-9)
+
+
+def _pages_file(path, rows):
+    """Write made-up api_pages rows (fetch_id, dataset, url, fetched_at, landed_at, http_status, body)."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    ts = pa.timestamp("us")
+    cols = list(zip(*rows))
+    table = pa.table({
+        "fetch_id": pa.array(cols[0], pa.int64()), "dataset": pa.array(cols[1]), "url": pa.array(cols[2]),
+        "fetched_at": pa.array([dt.datetime.fromisoformat(x) for x in cols[3]], ts),
+        "landed_at": pa.array([dt.datetime.fromisoformat(x) for x in cols[4]], ts),
+        "http_status": pa.array(cols[5], pa.int32()), "body": pa.array(cols[6])})
+    pq.write_table(table, str(path))
+
+
+def test_late_older_snapshot_never_replaces_newer(spark, tmp_path):
+    folder = tmp_path / "landed" / "api_pages.parquet"
+    folder.mkdir(parents=True)
+    ok = '{"value":[{"a":1}]}'
+    _pages_file(folder / "part-0.parquet", [(2, "D", "u1", "2026-03-02 10:00:00", "2026-03-02 10:00:05", 200, ok)])
+    root = str(tmp_path / "s")
+    refresh.snapshot_refresh(spark, str(tmp_path / "landed"), root=root)
+    _pages_file(folder / "part-1.parquet", [
+        (1, "D", "u1", "2026-03-01 10:00:00", "2026-03-03 10:00:00", 200, '{"value":[{"a":1},{"a":2}]}'),
+        (3, "D", "u1", "2026-03-04 10:00:00", "2026-03-04 10:00:01", 500, None),
+        (4, "D", "u2", "2026-03-04 10:00:00", "2026-03-04 10:00:01", 200, "{bad"),
+        (2, "D", "u1", "2026-03-02 10:00:00", "2026-03-02 10:00:05", 200, ok)])
+    got = refresh.snapshot_refresh(spark, str(tmp_path / "landed"), root=root).collect()
+    assert [(r.url, r.fetch_id, r.n_elements) for r in got] == [("u1", 2, 1)]
+
+
+def test_fetch_counts_accept_late_rows_within_a_week(spark, tmp_path):
+    folder = tmp_path / "landed" / "api_pages.parquet"
+    folder.mkdir(parents=True)
+    _pages_file(folder / "part-0.parquet", [(1, "D", "u1", "2026-03-10 10:05:00", "2026-03-10 10:05:01", 200, "{}")])
+    root = str(tmp_path / "s")
+    fetch_counts.streaming_fetch_counts(spark, str(tmp_path / "landed"), root=root)
+    _pages_file(folder / "part-1.parquet", [
+        (2, "D", "u2", "2026-03-05 10:10:00", "2026-03-10 11:00:00", 404, None),
+        (1, "D", "u1", "2026-03-10 10:05:00", "2026-03-10 12:00:00", 200, "{}")])
+    got = {(str(r.window_start), r.n_fetches, r.n_errors)
+           for r in fetch_counts.streaming_fetch_counts(spark, str(tmp_path / "landed"), root=root).collect()}
+    assert got == {("2026-03-10 10:00:00", 1, 0), ("2026-03-05 10:00:00", 1, 1)}
