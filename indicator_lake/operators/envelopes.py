@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions.envelopes import OK, elements, envelope_status, field_text, value_length
 from ..functions.timestamps import ntz_micros
+from ..runtime import ship_package
 
 PAGES_PER_FLUSH = 500
 
@@ -77,6 +78,7 @@ def flatten(pages: DataFrame, fields=OBSERVATION_FIELDS, carry=("fetch_id", "url
         if pending:
             yield pd.DataFrame(out, columns=names)
 
+    ship_package(pages.sparkSession)
     return pages.select(*carry, "body").mapInPandas(run, out_schema)
 
 
