@@ -105,3 +105,28 @@ def test_checkpoint_folder_from_session(spark):
     from indicator_lake import runtime
 
     assert runtime.checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_python_operators_work_from_another_folder(tmp_path):
+    """Executor workers import the package even when only the driver has it on its path."""
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .config("spark.checkpoint.dir", {str(tmp_path / "cp")!r}).getOrCreate())
+        from indicator_lake.operators import envelopes
+        # A made-up answer body.
+        pages = spark.createDataFrame([(1, "u", '{{"value":[{{"REF_AREA":"X"}}]}}')], "fetch_id bigint, url string, body string")
+        print("rows", envelopes.flatten(pages).count())
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert "rows 1" in out.stdout, out.stderr[-2000:]
