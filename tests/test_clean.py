@@ -13,9 +13,9 @@ def test_clean_job_matches_sql(spark, request, which, tmp_path):
 
 def test_clean_job_rerun_gives_same_rows(spark, sf0001, tmp_path):
     root = str(tmp_path / "lake")
-    a = clean.clean_job(spark, sf0001, lake_root=root).toPandas()
-    b = clean.clean_job(spark, sf0001, lake_root=root).toPandas()
-    assert len(a) == len(b)
+    a = clean.clean_job(spark, sf0001, lake_root=root).collect()
+    b = clean.clean_job(spark, sf0001, lake_root=root).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
 def test_value_parsing_rules(spark):

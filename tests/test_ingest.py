@@ -92,3 +92,27 @@ def test_table_landing_skips_empty(spark, sf0001, tmp_path):
     back = spark.read.option("header", "true").csv(str(tmp_path / "lake" / "raw" / "tables" / "actor"))
     assert back.count() == 200
     assert back.where(F.col("last_update").contains("T")).count() == 200
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_landed_tables_read_back_exactly(spark, request, which, tmp_path):
+    from indicator_lake.functions.timestamps import landing_text
+    from indicator_lake.sources import csv_io
+
+    d = request.getfixturevalue(which)
+    root = tmp_path / "lake"
+    report = {r.table_name: r for r in ingest.table_landing_job(spark, d, lake_root=str(root)).collect()}
+    for name in ("actor", "film", "film_language", "rental_customer"):
+        src = spark.read.parquet(f"{d}/{name}.parquet")
+        assert report[name].n_rows == src.count() and report[name].header == ",".join(src.columns)
+        back = csv_io.read_csv(spark, str(root / "raw" / "tables" / name), schema=csv_io.text_schema(src.columns),
+                               multiline=True)
+        want = landing_text(src).select(*[F.col(c).cast("string") for c in src.columns])
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, name
+
+
+def test_api_to_refined_rerun_changes_nothing(spark, odd, tmp_path):
+    root = str(tmp_path / "lake")
+    a = ingest.api_to_refined_stats(spark, odd, lake_root=root).collect()
+    b = ingest.api_to_refined_stats(spark, odd, lake_root=root).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
