@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.envelopes import OK
-from ..functions.timestamps import iso_text, landing_text
+from ..functions.timestamps import iso_text, landing_text, ntz_micros
 from ..functions.values import typed_observations
 from ..lake import Lake
 from ..operators import envelopes, stats
@@ -322,6 +322,41 @@ FROM el
 """
 
 
+def page_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How stale the stored pages of each planned indicator are.
+
+    Per (dataset, indicator) of the plan: planned urls, urls with a usable
+    snapshot (the newest http-200, valid page), the oldest and newest such
+    snapshot, and the age in hours of the oldest one against the newest fetch
+    of the whole page log.
+    """
+    pages = api_pages(spark, source_dir)
+    snaps = current_snapshots(pages).select("url", "fetched_at")
+    planned = envelopes.planned_pages(fetch_requests(spark, source_dir)).dropDuplicates(["dataset", "indicator", "url"])
+    latest = pages.agg(F.max("fetched_at").alias("_latest"))
+    per = planned.join(snaps, "url", "left").groupBy("dataset", "indicator").agg(
+        F.count("*").alias("n_planned"), F.count("fetched_at").alias("n_with_snapshot"),
+        F.min("fetched_at").alias("oldest_snapshot_at"), F.max("fetched_at").alias("newest_snapshot_at"))
+    age = (ntz_micros("_latest") - ntz_micros("oldest_snapshot_at")) / F.lit(3_600_000_000.0)
+    return per.crossJoin(F.broadcast(latest)).select(
+        "dataset", "indicator", "n_planned", "n_with_snapshot", "oldest_snapshot_at", "newest_snapshot_at",
+        age.alias("max_age_hours"))
+
+
+PAGE_FRESHNESS_SQL = f"""
+WITH {_VALIDATED_SQL},
+snap AS (SELECT url, max(fetched_at) AS fetched_at FROM validated WHERE http_status = 200 AND envelope_status = 'ok'
+         GROUP BY url),
+p AS (SELECT DISTINCT dataset, list_filter(params, lambda x: x.name = 'INDICATOR')[1].value AS indicator, url
+      FROM fetch_requests)
+SELECT p.dataset, p.indicator, count(*) AS n_planned, count(snap.fetched_at) AS n_with_snapshot,
+       min(snap.fetched_at) AS oldest_snapshot_at, max(snap.fetched_at) AS newest_snapshot_at,
+       (epoch_us((SELECT max(fetched_at) FROM api_pages)) - epoch_us(min(snap.fetched_at))) / 3600000000.0 AS max_age_hours
+FROM p LEFT JOIN snap ON p.url = snap.url
+GROUP BY p.dataset, p.indicator
+"""
+
+
 # End to end ---------------------------------------------------------------
 
 def current_snapshots(pages: DataFrame) -> DataFrame:

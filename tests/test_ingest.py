@@ -15,7 +15,7 @@ LAKE = {"rest_fetch", "payload_archive", "ingest_job", "api_to_refined_stats", "
 @pytest.mark.parametrize("name", ["request_dedup", "rest_fetch", "payload_archive", "envelope_validate",
                                   "envelope_flatten", "envelope_key_profile", "fetch_failure_report",
                                   "late_landing_report", "page_coverage", "iso_timestamps", "ingest_job",
-                                  "api_to_refined_stats"])
+                                  "api_to_refined_stats", "page_freshness"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_ingest_reports_match_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
