@@ -12,12 +12,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Aggregated side tables (one row per dataset, area or indicator) are broadcast
-# only when a count proves they stay below this many rows.
-DEFAULT_BROADCAST_ROWS = 200_000
+# only when their counted rows times their schema's row width stay below this.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,25 +62,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_width(schema: T.StructType) -> int:
+    """Estimated bytes per row: fixed sizes for numbers and dates, 20 for text (as Spark
+    assumes), 100 for nested values."""
+    fixed = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4,
+             T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+             T.StringType: 20, T.BinaryType: 20}
+    return max(1, sum(next((v for k, v in fixed.items() if isinstance(f.dataType, k)), 100)
+                      for f in schema.fields))
+
+
 def join_aggregate(
     big: DataFrame,
     small: DataFrame,
     on: list[str] | str,
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a large table to an aggregated side table on ``on``, null equal to null.
 
     The side table is persisted and counted; it is broadcast only when the
-    count is at most ``max_broadcast_rows``. Otherwise the join stays a
-    shuffle join, whose skewed partitions adaptive execution splits. The key
-    columns of the result are those of ``big``.
+    count times its row width (Spark's default size of each column type)
+    is at most ``max_broadcast_bytes``. Otherwise the join stays a shuffle
+    join, whose skewed partitions adaptive execution splits. The key columns
+    of the result are those of ``big``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     small = small.persist()
     n = small.count()
+    width = row_width(small.schema)
     renamed = small.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in small.columns])
-    side = F.broadcast(renamed) if n <= max_broadcast_rows else renamed
+    side = F.broadcast(renamed) if n * width <= max_broadcast_bytes else renamed
     cond = [big[k].eqNullSafe(side[f"_r_{k}"]) for k in keys]
     return big.join(side, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 

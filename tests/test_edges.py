@@ -130,3 +130,19 @@ def test_python_operators_work_from_another_folder(tmp_path):
     out = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), env=env, capture_output=True, text=True,
                          timeout=300)
     assert "rows 1" in out.stdout, out.stderr[-2000:]
+
+
+def test_side_table_broadcast_only_within_the_byte_bound(spark):
+    from indicator_lake import runtime
+
+    big = spark.range(1000).select((F.col("id") % 10).cast("string").alias("k"), F.col("id"))
+    small = big.groupBy("k").count()
+    assert runtime.row_width(small.schema) == 28
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(runtime.join_aggregate(big, small, "k"))
+    # Over the bound no hint is given; Spark then decides from its own measured size.
+    joined = runtime.join_aggregate(big, small, "k", max_broadcast_bytes=100)
+    assert joined.count() == 1000 and joined.where("count = 100").count() == 1000
