@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from indicator_lake.llm.links import components
-from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, read_table, stored, tested
+from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, meetings, read_table, stored, summed_counts, tested
 from indicator_lake.llm.words import hash_runs, hash_words, slices
 
 # Shingle frequencies are counted in this many cells, so the counts have a fixed size.
 COUNT_BITS = 18
-COUNT_PARTS = 16
 
 GROUP_MEMBERS = 128
 GROUP_QUERIES = 2000
@@ -51,35 +50,16 @@ def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents hold the shingles of each cell; ``2 ** COUNT_BITS`` numbers."""
-    size = (1 << COUNT_BITS) // COUNT_PARTS
+    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for _, shingles in _shingles(batch.column("text"), words):
+            np.add.at(total, (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
 
-    def count(batches):
-        total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            for _, shingles in _shingles(batch.column("text"), words):
-                np.add.at(total, (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        parts = [part.tobytes() for part in total.reshape(COUNT_PARTS, size)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                         names=["part", "counts"])
-
-    schema = "part int, counts binary"
-    merged = docs.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part").mapInArrow(add, schema).collect()
-    out = np.zeros((COUNT_PARTS, size), np.int64)
-    for row in merged:
-        out[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return out.ravel()
+    return summed_counts(docs.select("text"), count, 1 << COUNT_BITS)
 
 
 def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every document's set size and the shingles of which a similar document must hold one, rarest first."""
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words).astype(np.int64))
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
 
     def rare(batches):
         for batch in batches:
@@ -147,22 +127,8 @@ class _Group:
 def _open_groups(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between queries and members: one for each query and part of a group in which it has a partner.
 
-    ``queries`` and ``members`` have ``group`` and ``id``. A large group is cut
-    into parts of about ``GROUP_MEMBERS`` members, and its queries are spread
-    over several copies of each part, so no task holds a whole large group.
+    ``queries`` and ``members`` have ``group`` and ``id``.
     """
-    sizes = (members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("blocks"))
-             .join(queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("copies")), "group"))
-    sizes = stored(sizes, "group-sizes")
-
-    def dealt(rows: DataFrame, role: int, blocks: Column, copies: Column) -> DataFrame:
-        return (rows.join(sizes, "group").withColumn("block", F.explode(blocks)).withColumn("copy", F.explode(copies))
-                .join(sets, "id").select("group", "block", "copy", F.lit(role).alias("role"), "id", "shingles"))
-
-    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    rows = dealt(members, 0, own("blocks"), every("copies")).unionByName(dealt(queries, 1, every("blocks"), own("copies")))
-
     def compare(batches):
         now, group = None, _Group()
         for batch in batches:
@@ -178,8 +144,8 @@ def _open_groups(queries: DataFrame, members: DataFrame, sets: DataFrame, percen
                     links.append((doc, partner))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    place = ["group", "block", "copy"]
-    return rows.repartition(*place).sortWithinPartitions(*place, "role", "id").mapInArrow(compare, "a long, b long")
+    rows = meetings(queries, members, sets, GROUP_MEMBERS, GROUP_QUERIES)
+    return rows.mapInArrow(compare, "a long, b long")
 
 
 def _may_fit(place: Column, size: Column, other_place: Column, other_size: Column, percent: int) -> Column:

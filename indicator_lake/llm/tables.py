@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,3 +88,62 @@ def without_keys(df: DataFrame, key: str, gone: DataFrame, keys: int) -> DataFra
     out = gone.select(F.col(key).alias("_gone"))
     matched = rows.where("_maybe").join(out, F.col("_key") == F.col("_gone"), "left_anti")
     return rows.where("not _maybe").select("_row.*").unionByName(matched.select("_row.*"))
+
+
+def summed_counts(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int, parts: int = 16) -> np.ndarray:
+    """Sum of one array of ``size`` counts for each task; ``count`` adds a batch to its task's array.
+
+    ``size`` is a multiple of ``parts``. The arrays are added up part by part
+    on the executors, so the driver gets ``size`` numbers however many tasks there are.
+    """
+    schema = "part int, counts binary"
+
+    def batch_of(arrays: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(arrays), pa.int32()), pa.array([x.tobytes() for x in arrays.values()], pa.binary())],
+                                          names=["part", "counts"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            count(batch, total)
+        yield batch_of(dict(enumerate(total.reshape(parts, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield batch_of(sums)
+
+    out = np.zeros((parts, size // parts), np.int64)
+    for row in df.mapInArrow(each, schema).repartition(parts, "part").mapInArrow(add, schema).toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    return out.ravel()
+
+
+def meetings(queries: DataFrame, members: DataFrame, content: DataFrame, most_members: int, most_queries: int) -> DataFrame:
+    """Bring the queries of each group together with its members, in parts of bounded size.
+
+    ``queries`` and ``members`` have ``group`` and ``id``; ``content`` has ``id``
+    and what to carry along. A large group is cut into blocks of about
+    ``most_members`` members. Its queries go to every block, spread over copies
+    of it with about ``most_queries`` queries each, so no task depends on the
+    size of a group. Rows come sorted by ``group``, ``block`` and ``copy``, and
+    in each such place the members (``role`` 0) before the queries (1).
+    """
+    sizes = stored(members.groupBy("group").agg(F.ceil(F.count("*") / most_members).alias("blocks")).join(
+        queries.groupBy("group").agg(F.ceil(F.count("*") / most_queries).alias("copies")), "group"), "group-sizes")
+
+    def own(number: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("id"), F.col(number)))
+
+    def every(number: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(number) - 1)
+
+    def dealt(rows: DataFrame, role: int, blocks: Column, copies: Column) -> DataFrame:
+        return (rows.join(sizes, "group").withColumn("block", F.explode(blocks)).withColumn("copy", F.explode(copies))
+                .withColumn("role", F.lit(role)).drop("blocks", "copies").join(content, "id"))
+
+    place = ["group", "block", "copy"]
+    rows = dealt(members, 0, own("blocks"), every("copies")).unionByName(dealt(queries, 1, every("blocks"), own("copies")))
+    return rows.repartition(*place).sortWithinPartitions(*place, "role", "id")
