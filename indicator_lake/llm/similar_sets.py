@@ -31,6 +31,10 @@ from indicator_lake.llm.words import hash_runs, hash_words, slices
 # Shingle frequencies are counted in this many cells, so the counts have a fixed size.
 COUNT_BITS = 18
 
+# Similar documents are asked to share so many rare shingles. One would do, but many
+# documents share one by chance; each more that is asked for makes the lists one longer.
+SHARED = 4
+
 GROUP_MEMBERS = 128
 GROUP_QUERIES = 2000
 
@@ -58,7 +62,10 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Every document's set size and the shingles of which a similar document must hold one, rarest first."""
+    """Every document's set size and the shingles of which a similar document must hold ``SHARED``, rarest first.
+
+    A set with fewer shingles than that in common with its likes lists them all.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
 
     def rare(batches):
@@ -68,7 +75,7 @@ def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(shingles)
                 order = np.lexsort((shingles, frequency.value[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 sizes.append(n)
-                tokens.append(shingles[order[:n - -(-percent * n // 100) + 1]].view(np.int64) if n else shingles.view(np.int64))
+                tokens.append(shingles[order[:n - -(-percent * n // 100) + SHARED]].view(np.int64) if n else shingles.view(np.int64))
             ends = np.cumsum([0, *map(len, tokens)])
             flat = np.concatenate([np.zeros(0, np.int64), *tokens])
             lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(flat)).cast(pa.list_(pa.int64()))
@@ -167,8 +174,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     rare = stored(_rare_shingles(docs, words, percent), "rare-shingles")
 
-    # A pair needs a shingle that stands early enough in the order of its smaller set.
-    early = (F.col("size") - F.col("place")) * (100 + percent) >= 2 * percent * F.col("size")
+    # The shingles that a pair must share stand early enough in the order of its smaller set.
+    early = (F.col("size") - F.col("place") + SHARED - 1) * (100 + percent) >= 2 * percent * F.col("size")
     rows = (rare.where("id is not null").select("id", "size", F.posexplode("tokens").alias("place", "token"))
             .withColumn("early", early.cast("int")))
     token = Window.partitionBy("token")
@@ -176,8 +183,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         rows.withColumns({"_n": F.count("*").over(token), "_early": F.max("early").over(token),
                           "hub": F.min(F.struct("id", "place", "size")).over(token)})
         .where("_n > 1 and _early = 1").drop("_n", "_early", "early"), "shared-shingles")
-
-    candidates = shared.select("id").distinct()
+    enough = F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))
+    candidates = stored(shared.groupBy("id").agg(F.countDistinct("token").alias("n"), F.first("size").alias("size"))
+                        .where(F.col("n") >= enough).select("id"), "candidates")
+    shared = shared.join(candidates, "id", "left_semi")
     blocks = blocks_for(candidates.count())
     bitmaps = filter_of_cells(candidates.select(cell_of(F.col("id"), blocks).alias("cell")).distinct())
     some = tested(docs.where("id is not null"), cell_of(F.col("id"), blocks), bitmaps).where("_maybe").select("id", "text")
