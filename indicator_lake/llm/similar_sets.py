@@ -16,6 +16,7 @@ near copies thus cost one comparison each instead of one for every pair.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, meet
 from indicator_lake.llm.words import hash_runs, hash_words, slices
 
 # Shingle frequencies are counted in this many cells, so the counts have a fixed size.
-COUNT_BITS = 18
+COUNT_BITS = 20
 
 # Similar documents are asked to share so many rare shingles. One would do, but many
 # documents share one by chance; each more that is asked for makes the lists one longer.
@@ -187,19 +188,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     candidates = stored(shared.groupBy("id").agg(F.countDistinct("token").alias("n"), F.first("size").alias("size"))
                         .where(F.col("n") >= enough).select("id"), "candidates")
     shared = shared.join(candidates, "id", "left_semi")
-    blocks = blocks_for(candidates.count())
-    bitmaps = filter_of_cells(candidates.select(cell_of(F.col("id"), blocks).alias("cell")).distinct())
-    some = tested(docs.where("id is not null"), cell_of(F.col("id"), blocks), bitmaps).where("_maybe").select("id", "text")
-    sets = stored(_sets(some, words), "shingle-sets")
+    def sets_of(*ids: DataFrame) -> DataFrame:
+        """Shingle sets of the documents that a round compares; the filter may let a few more through."""
+        wanted = stored(functools.reduce(DataFrame.unionByName, [rows.select("id") for rows in ids]).distinct(), "compared")
+        blocks = blocks_for(wanted.count())
+        bitmaps = filter_of_cells(wanted.select(cell_of(F.col("id"), blocks).alias("cell")).distinct())
+        some = tested(docs.where("id is not null"), cell_of(F.col("id"), blocks), bitmaps).where("_maybe")
+        return stored(_sets(some.select("id", "text"), words), "shingle-sets")
 
     # First round: each document against the hub with which it shares most rare shingles.
     near = shared.where(F.col("id") != F.col("hub.id")).where(
         _may_fit(F.col("place"), F.col("size"), F.col("hub.place"), F.col("hub.size"), percent))
-    near = near.groupBy("id", F.col("hub.id").alias("group")).agg(F.count("*").alias("n"))
+    near = near.groupBy("id", F.col("hub.id").alias("group")).agg(F.count("*").alias("n"), F.first("size").alias("size")).where(
+        F.col("n") >= enough)
     near = near.groupBy("id").agg(F.max_by("group", F.struct("n", -F.col("group"))).alias("group"))
     near = stored(near, "first-queries")
     hubs = near.select("group", F.col("group").alias("id")).distinct()
-    links = stored(_open_groups(near, hubs, sets, percent), "first-links")
+    links = stored(_open_groups(near, hubs, sets_of(near, hubs), percent), "first-links")
     groups = stored(components(links), "first-groups")
 
     # Second round: the groups found so far against documents outside them that share a rare shingle.
@@ -210,10 +215,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     several = held.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     held = held.join(several, "token").withColumnsRenamed({"group": "other"})
     open_ = placed.join(several, "token", "left_semi").join(held, "token").where(F.col("group") > F.col("other")).where(
-        F.least(F.col("size") - F.col("place"), F.col("rest")) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
-    queries = stored(open_.select(F.col("other").alias("group"), "id").distinct(), "second-queries")
+        (F.least(F.col("size") - F.col("place"), F.col("rest")) + SHARED - 1) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
+    queries = stored(open_.groupBy(F.col("other").alias("group"), "id").agg(F.countDistinct("token").alias("n"), F.first("size").alias("size"))
+                     .where(F.col("n") >= enough).select("group", "id"), "second-queries")
     members = placed.select("group", "id").distinct().join(queries.select("group").distinct(), "group", "left_semi")
-    more = _open_groups(queries, members, sets, percent)
+    more = _open_groups(queries, members, sets_of(queries, members), percent)
     found = components(links.unionByName(more))
 
     return rare.select("id", "size").join(found, F.col("id") == F.col("node"), "left").select(
