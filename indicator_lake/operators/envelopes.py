@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.envelopes import OK, elements, envelope_status, field_text, value_length
+from ..functions.envelopes import OK, elements, field_text, inspected
 from ..functions.timestamps import ntz_micros
 from ..runtime import ship_package
 
@@ -33,11 +33,20 @@ def validate(pages: DataFrame, body: str = "body", on_error: str = "report") ->
     With ``on_error="raise"`` the first unusable body fails the job instead of
     being reported.
     """
-    status = envelope_status(body)
+    seen = pages.withColumn("_seen", inspected(body))
+    status = F.col("_seen.status")
     if on_error == "raise":
         status = F.when(status == OK, status).otherwise(
             F.raise_error(F.concat(F.lit("unusable API answer: "), status)).cast("string"))
-    return pages.withColumn("envelope_status", status).withColumn("n_elements", value_length(body))
+    return seen.withColumns({"envelope_status": status, "n_elements": F.col("_seen.n")}).drop("_seen")
+
+
+def fetch_statuses(pages: DataFrame) -> DataFrame:
+    """Every distinct fetch with its envelope status, without the body.
+
+    Bodies are read during the scan; only narrow rows are shuffled to find copies.
+    """
+    return distinct_fetches(validate(pages).drop("body"))
 
 
 def flatten(pages: DataFrame, fields=OBSERVATION_FIELDS, carry=("fetch_id", "url")) -> DataFrame:
@@ -141,7 +150,7 @@ def landing_report(fetches: DataFrame, late_after_s: int = 3600) -> DataFrame:
 def planned_pages(plan: DataFrame) -> DataFrame:
     """(dataset, indicator, url) of every planned request; indicator from the INDICATOR parameter."""
     ind = F.filter("params", lambda p: p["name"] == "INDICATOR")
-    return plan.select("dataset", F.element_at(ind, 1)["value"].alias("indicator"), "url")
+    return plan.select("dataset", F.try_element_at(ind, F.lit(1))["value"].alias("indicator"), "url")
 
 
 def coverage(plan: DataFrame, answers: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def observation_quarantine(spark: SparkSession, source_dir: str, lake_root: str
     q = cleaning.quarantine_rows(raw_observations(
         spark, source_dir, ["DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE"]))
     q.write.mode("overwrite").partitionBy("reason").parquet(lake.quarantine)
-    back = spark.read.parquet(lake.quarantine)
+    back = spark.read.schema(q.schema).parquet(lake.quarantine)  # there may be no file to take it from
     return back.select("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "reason")
 
 

@@ -8,6 +8,8 @@ round passes :class:`~indicator_lake.sources.rest.HttpTransport` instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,14 @@ def replay_transport_from_pages(spark: SparkSession, pages: DataFrame, scratch:
     return lambda: rest.ReplayTransport(path, buckets)
 
 
-def run_fetch(spark: SparkSession, plan: DataFrame, transport_factory, lake: Lake, round_id: str = "round") -> DataFrame:
-    """Distinct requests of a plan, fetched once each; answers kept in the lake's ledger."""
+def run_fetch(spark: SparkSession, plan: DataFrame, transport_factory, lake: Lake, round_id: str | None = None) -> DataFrame:
+    """Distinct requests of a plan, fetched once each; answers kept in the lake's ledger.
+
+    Every call is a round of its own that fetches anew. To take up a round that
+    broke off, pass the ``round_id`` it was started with.
+    """
     reqs = rest.dedup_requests(plan)
-    return rest.fetch(reqs, transport_factory, lake.raw("_fetch_ledger", round_id))
+    return rest.fetch(reqs, transport_factory, lake.raw("_fetch_ledger", round_id or uuid.uuid4().hex))
 
 
 def rest_fetch(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ PAYLOAD_ARCHIVE_SQL = REST_FETCH_SQL.replace(
 
 def envelope_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Envelope status of every distinct fetch."""
-    v = envelopes.validate(_pages(spark, source_dir))
+    v = envelopes.fetch_statuses(api_pages(spark, source_dir))
     return v.select("fetch_id", "dataset", "url", "http_status", "envelope_status", "n_elements")
 
 
@@ -164,7 +170,7 @@ FROM k GROUP BY dataset, key
 
 def fetch_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch outcomes per dataset by HTTP status and envelope status."""
-    return envelopes.failure_report(envelopes.validate(_pages(spark, source_dir)))
+    return envelopes.failure_report(envelopes.fetch_statuses(api_pages(spark, source_dir)))
 
 
 FETCH_FAILURE_REPORT_SQL = f"""
@@ -196,7 +202,8 @@ FROM o GROUP BY dataset
 
 def page_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Planned pages per dataset and indicator with a usable current answer, and their elements."""
-    answers = envelopes.validate(envelopes.current_answers(api_pages(spark, source_dir)))
+    answers = envelopes.current_answers(envelopes.validate(api_pages(spark, source_dir)),
+                                        cols=("fetch_id", "http_status", "envelope_status", "n_elements"))
     return envelopes.coverage(fetch_requests(spark, source_dir), answers)
 
 
@@ -270,15 +277,20 @@ INGEST_COLUMNS = ("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VA
 
 
 def run_ingest(spark: SparkSession, plan: DataFrame, transport_factory, lake: Lake, tables: dict,
-               round_id: str = "round") -> tuple[DataFrame, DataFrame]:
+               round_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """One ingest round; returns (flattened raw rows, failed requests with their reason).
 
     Fetches each distinct request once, archives every 200 body verbatim per
     dataset, flattens valid envelopes into raw rows written per dataset as
     headered CSV (columns sorted, header checked on read), lands the
     relational tables (skipped empty ones are reported in ``_landing_report``),
-    and records failed requests in ``_ingest_failures``.
+    and records failed requests in ``_ingest_failures``. A url planned twice,
+    also with two methods, is fetched once. The rows returned are those of the
+    pages that this round answered.
     """
+    round_id = round_id or uuid.uuid4().hex
+    columns = plan.columns
+    plan = plan.groupBy("url").agg(F.min_by(F.struct(*columns), "request_id").alias("first")).select("first.*")
     ans = run_fetch(spark, plan, transport_factory, lake, round_id)
     rest.archive(ans, lake.raw("api_archive"))
     v = envelopes.validate(ans).persist()
@@ -297,6 +309,7 @@ def run_ingest(spark: SparkSession, plan: DataFrame, transport_factory, lake: La
     back = csv_io.read_csv(spark, lake.raw("observations"),
                            schema=csv_io.text_schema(["url", "element_index", *sorted(FIELDS), "dataset"]),
                            multiline=True)
+    back = back.join(v.where(ok).select("url").distinct(), "url", "left_semi")
     out = back.select("dataset", "url", F.col("element_index").cast("int").alias("element_index"), *INGEST_COLUMNS)
     return out, spark.read.parquet(lake.raw("_ingest_failures", round_id))
 
