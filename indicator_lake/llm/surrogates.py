@@ -14,6 +14,8 @@ where they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,9 +25,10 @@ from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, read
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra"
 MALE = "Mr|Herr|Monsieur|Señor|Sr"
 
-# What is detected, the more specific first.
+# What is detected, the more specific first. An address is tried only where a run of its characters starts or the
+# last match ended: trying each character of a long run would take time with the square of its length.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?:(?<![\p{L}\p{N}._%+-])|\G)[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access key": r"\bAKIA[0-9A-Z]{16}\b",
     "password": r"\b[Pp]assword[=:]\S+",
     "token": r"\b[0-9a-f]{40}\b",
@@ -35,7 +38,8 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]\d)",
     "name": rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# No match starts inside a Latin word, but at a digit, + or (, or where the last match ended; all other places fail fast.
+ANY = r"(?:(?<![a-zA-Z])|(?=[\d+(])|\G)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 # Characters are replaced by others of the same group.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -49,12 +53,20 @@ def _is(entity: Column, *kinds: str) -> Column:
     return found
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def identity(entity: Column) -> Column:
     """What all spellings of an entity share: the last ten digits of a phone number, the surname after a title."""
-    plain = F.lower(entity)
-    return (F.when(_is(entity, "name"), F.concat(F.lit("name "), F.substring_index(plain, " ", -1)))
-            .when(_is(entity, "phone"), F.right(F.regexp_replace(entity, r"\D", ""), F.lit(10)))
-            .when(_is(entity, "card"), F.regexp_replace(entity, r"\D", "")).otherwise(plain))
+    def shared(entity: Column) -> Column:
+        plain = F.lower(entity)
+        return (F.when(_is(entity, "name"), F.concat(F.lit("name "), F.substring_index(plain, " ", -1)))
+                .when(_is(entity, "phone"), F.right(F.regexp_replace(entity, r"\D", ""), F.lit(10)))
+                .when(_is(entity, "card"), F.regexp_replace(entity, r"\D", "")).otherwise(plain))
+
+    return _bound(entity, shared)
 
 
 def _number(digest: Column, place: Column) -> Column:
@@ -64,15 +76,21 @@ def _number(digest: Column, place: Column) -> Column:
 
 def _redraw(word: Column, digest: Column, keep: Column) -> Column:
     """``word`` with letters and digits replaced, but for those with ``keep`` or more letters and digits after them."""
-    def new(char: Column, place: Column) -> Column:
-        after = F.length(F.regexp_replace(F.substring(word, place + 2, F.length(word)), r"[^\p{L}\p{N}]", ""))
-        small, drawn = F.lower(char), char
-        for group in GROUPS:
-            other = F.substring(F.lit(group), _number(digest, after) % len(group) + 1, F.lit(1))
-            drawn = F.when(F.instr(F.lit(group), small) > 0, F.when(char == small, other).otherwise(F.upper(other))).otherwise(drawn)
-        return F.when(after >= keep, char).otherwise(drawn)
+    def add(done: Column, char: Column) -> Column:
+        small, group = F.lower(char), F.lit("")
+        for letters in GROUPS:
+            group = F.when(F.instr(F.lit(letters), small) > 0, letters).otherwise(group)
 
-    return F.array_join(F.transform(F.split(word, ""), new), "")
+        def new(group: Column) -> Column:
+            other = F.substring(group, _number(digest, done["after"]) % F.length(group) + 1, F.lit(1))
+            return (F.when((done["after"] >= keep) | (group == ""), char)
+                    .when(char == small, other).otherwise(F.upper(other)))
+
+        return F.struct((done["after"] + char.rlike(r"[\p{L}\p{N}]").cast("int")).alias("after"),
+                        F.concat(_bound(group, new), done["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("after"), F.lit("").alias("text"))
+    return F.aggregate(F.reverse(F.split(word, "")), start, add, lambda done: done["text"])
 
 
 def surrogate(entity: Column, draw: Column, secret: str) -> Column:
@@ -80,7 +98,12 @@ def surrogate(entity: Column, draw: Column, secret: str) -> Column:
     def digest(of: Column) -> Column:
         return F.sha2(F.concat_ws("\u0001", F.lit(secret), of, draw.cast("string"), F.lit(secret)).cast("binary"), 512)
 
-    own, everything = digest(identity(entity)), F.lit(1 << 30)
+    return _bound(digest(identity(entity)), lambda own: _replaced(entity, own, digest))
+
+
+def _replaced(entity: Column, own: Column, digest: Callable[[Column], Column]) -> Column:
+    """``entity`` rewritten by the rules of its type; ``own`` is the digest of what its spellings share."""
+    everything = F.lit(1 << 30)
     part = lambda text, count: F.substring_index(text, " ", count)
     octet = lambda o, i: (F.when(F.length(o) == 3, 100 + _number(own, i) % 100).when(F.length(o) == 2, 10 + _number(own, i) % 90)
                           .otherwise(1 + _number(own, i) % 9)).cast("string")
