@@ -9,6 +9,7 @@ boundary; from trusted onward they are declared here.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import types as T
 
@@ -105,7 +106,7 @@ class Lake:
     def stats_by_area(self) -> str:
         return self.refined("stats_country_global")
 
-    def predictions(self, dataset: str) -> str:
+    def predictions(self, dataset: str | None) -> str:
         return self.refined("ml_predictions", dataset_short_name(dataset), "predictions")
 
     @property
@@ -113,6 +114,13 @@ class Lake:
         return self.refined("ml_predictions", "_metrics")
 
 
-def dataset_short_name(dataset: str) -> str:
-    """Folder name of a dataset's predictions: the code without its ``WB_`` prefix."""
-    return dataset[3:] if dataset.startswith("WB_") else dataset
+def dataset_short_name(dataset: str | None) -> str:
+    """Folder name of a dataset's predictions: the code without its ``WB_`` prefix, odd characters escaped.
+
+    Codes without the prefix get an ``@`` in front, which no escaped code
+    holds, so ``ESG`` and ``WB_ESG`` have folders of their own. A null code has ``@@``.
+    """
+    if dataset is None:
+        return "@@"
+    short = quote(dataset[3:], safe="") if dataset.startswith("WB_") else ""
+    return short if short and not short.startswith(("_", ".")) else "@" + quote(dataset, safe="")

@@ -8,8 +8,11 @@ or filtered here; the reports below measure what the raw zone holds instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.values import parse_value, typed_observations
 from ..lake import RAW_OBSERVATION_COLUMNS, TRUSTED_COLUMNS, TRUSTED_SCHEMA, Lake
@@ -42,9 +45,10 @@ def write_trusted(df: DataFrame, lake: Lake) -> None:
 
     Folders are named by a copy of the dataset column, and DATABASE_ID itself
     stays in the files, so every value (an empty one included) reads back as
-    it was written.
+    it was written. Rows with a ``dataset`` column of their own go by that.
     """
-    w = (df.withColumn("dataset", F.col("DATABASE_ID")).write.mode("overwrite").partitionBy("dataset")
+    named = df if "dataset" in df.columns else df.withColumn("dataset", F.col("DATABASE_ID"))
+    w = (named.write.mode("overwrite").partitionBy("dataset")
          .option("partitionOverwriteMode", "dynamic"))
     if lake.trusted_format == "csv":
         w.options(**csv_io.WRITE_OPTIONS).csv(lake.trusted_observations)
@@ -73,6 +77,28 @@ def clean_job(spark: SparkSession, source_dir: str, lake_root: str | None = None
     return run_clean(spark, raw_observations(spark, source_dir), lake)
 
 
+def clean_landed(spark: SparkSession, lake: Lake, datasets: list[str] | None = None) -> DataFrame:
+    """Observations that ingest rounds landed, to the trusted zone: of some datasets, or of all.
+
+    Folders go by the dataset requested. Those of other datasets stay as they
+    are. Returns the trusted rows of the datasets cleaned, each with its ``dataset``.
+    """
+    columns = ("dataset", *TRUSTED_COLUMNS)
+    parts = [typed_observations(raw, keep=("dataset",)).select(*columns)
+             for raw in csv_io.read_partitions_by_name(spark, lake.raw("observations"), "dataset", datasets)]
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField("dataset", T.StringType()), *TRUSTED_SCHEMA.fields]))
+    rows = reduce(DataFrame.unionByName, parts)
+    write_trusted(rows, lake)
+    schema = T.StructType([*TRUSTED_SCHEMA.fields, T.StructField("dataset", T.StringType())])
+    reader = spark.read.schema(schema)
+    back = (reader.options(**csv_io.READ_OPTIONS).csv(lake.trusted_observations) if lake.trusted_format == "csv"
+            else reader.parquet(lake.trusted_observations))
+    if datasets is not None:
+        back = back.where(F.col("dataset").isin(datasets))
+    return back.select(*columns)
+
+
 # Reports ------------------------------------------------------------------
 
 def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:

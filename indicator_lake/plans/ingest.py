@@ -20,7 +20,8 @@ from ..lake import Lake
 from ..operators import envelopes, stats
 from ..sources import csv_io, rest, serving
 from ..sources.landed import api_pages, fetch_requests, read_landed
-from .common import lake_for
+from .clean import clean_landed
+from .common import PARSED_PERIOD_SQL, PARSED_VALUE_SQL, lake_for
 
 FIELDS = ("DATABASE_ID", "INDICATOR", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "SEX",
           "COMMENT_OBS", "DATA_SOURCE")
@@ -43,6 +44,12 @@ FROM fetch_requests GROUP BY method, url
 """
 
 
+def build_request_plan(spark: SparkSession, source_dir: str, base_url: str = "https://indicators.example.test/") -> DataFrame:
+    """Request plan made from dataset codes, paths and parameters; finished urls are not needed."""
+    planned = rest.plan_requests(fetch_requests(spark, source_dir), base_url)
+    return planned.select("dataset", "method", "url", "timeout_s").distinct()
+
+
 def replay_transport_from_pages(spark: SparkSession, pages: DataFrame, scratch: str):
     """Record the current answer of every url from a page log; returns a transport factory."""
     path = f"{scratch}/recorded_answers"
@@ -335,6 +342,20 @@ FROM el
 """
 
 
+def landed_clean_job(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """An ingest round, then its landed files cleaned into one trusted folder per dataset."""
+    lake = lake_for(spark, lake_root)
+    factory = replay_transport_from_pages(spark, api_pages(spark, source_dir), lake.raw("_replay"))
+    run_ingest(spark, fetch_requests(spark, source_dir), factory, lake, {})
+    return clean_landed(spark, lake)
+
+
+LANDED_CLEAN_SQL = f"""
+WITH landed AS ({INGEST_JOB_SQL})
+SELECT dataset, DATABASE_ID, {PARSED_PERIOD_SQL} AS TIME_PERIOD, {PARSED_VALUE_SQL} AS OBS_VALUE, REF_AREA FROM landed
+"""
+
+
 def page_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How stale the stored pages of each planned indicator are.
 
@@ -395,7 +416,7 @@ def api_to_refined_stats(spark: SparkSession, source_dir: str, lake_root: str |
     write_trusted(typed_observations(raw), lake)
     refined = stats.stats_by_area_dataset(read_trusted(spark, lake), exact=True)
     path = lake.refined("stats_country_indicator_exact")
-    csv_io.write_csv(refined, path, partition_by=["DATABASE_ID"])
+    serving.write_partitioned_stats(refined, path)
     return serving.read_partitioned_stats(spark, path)
 
 
