@@ -350,7 +350,7 @@ def landed_clean_job(spark: SparkSession, source_dir: str, lake_root: str | None
     return clean_landed(spark, lake)
 
 
-LANDED_CLEAN_SQL = f"""
+LANDED_CLEAN_JOB_SQL = f"""
 WITH landed AS ({INGEST_JOB_SQL})
 SELECT dataset, DATABASE_ID, {PARSED_PERIOD_SQL} AS TIME_PERIOD, {PARSED_VALUE_SQL} AS OBS_VALUE, REF_AREA FROM landed
 """

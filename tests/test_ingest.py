@@ -9,13 +9,14 @@ from indicator_lake.plans import ingest
 from indicator_lake.sources import rest
 from tests.conftest import assert_same_rows, duck
 
-LAKE = {"rest_fetch", "payload_archive", "ingest_job", "api_to_refined_stats", "table_landing_job"}
+LAKE = {"rest_fetch", "payload_archive", "ingest_job", "api_to_refined_stats", "table_landing_job",
+        "landed_clean_job"}
 
 
 @pytest.mark.parametrize("name", ["request_dedup", "rest_fetch", "payload_archive", "envelope_validate",
                                   "envelope_flatten", "envelope_key_profile", "fetch_failure_report",
                                   "late_landing_report", "page_coverage", "iso_timestamps", "ingest_job",
-                                  "api_to_refined_stats", "page_freshness"])
+                                  "api_to_refined_stats", "page_freshness", "landed_clean_job"])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_ingest_reports_match_sql(spark, request, which, name, tmp_path):
     d = request.getfixturevalue(which)
@@ -24,6 +25,11 @@ def test_ingest_reports_match_sql(spark, request, which, name, tmp_path):
     assert_same_rows(got, duck(d, getattr(ingest, name.upper() + "_SQL")), rel=1e-9)
 
 
+def test_request_plan_gives_the_urls_of_a_finished_plan(spark, sf0001):
+    finished = "SELECT DISTINCT dataset, 'GET' AS method, url, 10 AS timeout_s FROM fetch_requests"
+    assert_same_rows(ingest.build_request_plan(spark, sf0001), duck(sf0001, finished))
+
+
 def test_envelope_statuses(spark):
     # Made-up answer bodies, some deliberately broken.
     bodies = [('{"value":[{"a":1,"b":null},{"a":"2","c":{"z":1}}]}', "ok", 2), ("{}", "missing_value", None),
