@@ -165,3 +165,23 @@ def coverage(plan: DataFrame, answers: DataFrame) -> DataFrame:
         F.count(F.when(usable, 1)).alias("n_answered"),
         F.coalesce(F.sum(F.when(usable, F.col("n_elements"))), F.lit(0)).cast("long").alias("n_elements"),
         F.count(F.when(F.col("_fetched").isNull(), 1)).alias("n_missing"))
+
+
+def unanswered(plan: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Planned urls whose newest answer is missing or unusable, with the reason and the failures since the last good one.
+
+    ``fetches`` has one row per fetch (see :func:`fetch_statuses`). The window
+    holds the few fetches of one url.
+    """
+    usable = (F.col("http_status") == 200) & (F.col("envelope_status") == OK)
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    seen = fetches.withColumn("_good", usable).withColumn("_since_good", ~F.max("_good").over(newest_first))
+    reason = F.when(F.col("http_status") != 200, "http_error").otherwise(F.col("envelope_status"))
+    state = seen.groupBy("url").agg(
+        F.max_by(reason, F.struct("fetched_at", "fetch_id")).alias("reason"),
+        F.count_if("_since_good").alias("n_failures"),
+        F.max(F.when(F.col("_good"), F.col("fetched_at"))).alias("last_good_at"))
+    urls = plan.groupBy("url").agg(F.min("request_id").alias("request_id"), F.min_by("dataset", "request_id").alias("dataset"))
+    return urls.join(state, "url", "left").where(F.coalesce(F.col("reason") != OK, F.lit(True))).select(
+        "url", "request_id", "dataset", F.coalesce("reason", F.lit("never_fetched")).alias("reason"),
+        F.coalesce("n_failures", F.lit(0)).alias("n_failures"), "last_good_at")

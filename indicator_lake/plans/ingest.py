@@ -227,6 +227,49 @@ GROUP BY p.dataset, p.indicator
 """
 
 
+def retry_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned requests that must be sent again: their newest answer is missing, failed or unusable."""
+    return envelopes.unanswered(fetch_requests(spark, source_dir), envelopes.fetch_statuses(api_pages(spark, source_dir)))
+
+
+RETRY_PLAN_SQL = f"""
+WITH {_VALIDATED_SQL},
+v AS (SELECT *, http_status = 200 AND envelope_status = 'ok' AS good, (fetched_at, fetch_id) AS turn FROM validated),
+last_good AS (SELECT url, max(turn) AS turn, max(fetched_at) AS fetched_at FROM v WHERE good GROUP BY url),
+state AS (
+  SELECT v.url, arg_max(CASE WHEN http_status <> 200 THEN 'http_error' ELSE envelope_status END, v.turn) AS reason,
+         count(*) FILTER (WHERE g.url IS NULL OR v.turn > g.turn) AS n_failures, max(g.fetched_at) AS last_good_at
+  FROM v LEFT JOIN last_good g ON v.url = g.url GROUP BY v.url
+),
+p AS (SELECT url, min(request_id) AS request_id, arg_min(dataset, request_id) AS dataset FROM fetch_requests GROUP BY url)
+SELECT p.url, p.request_id, p.dataset, coalesce(reason, 'never_fetched') AS reason, coalesce(n_failures, 0) AS n_failures, last_good_at
+FROM p LEFT JOIN state ON p.url = state.url
+WHERE reason IS NULL OR reason <> 'ok'
+"""
+
+
+def rest_post(spark: SparkSession, source_dir: str, lake_root: str | None = None, transport_factory=rest.EchoTransport) -> DataFrame:
+    """Each distinct path and parameters sent by POST, once as JSON and once as form fields; the fields of the answers.
+
+    By default the answers come from a stand-in that returns the fields it read from the body.
+    """
+    plan = fetch_requests(spark, source_dir).groupBy("path", "params").agg(F.min("request_id").alias("request_id"))
+    sent = plan.select("request_id", F.col("path").alias("url"), "params", F.explode(F.array(*map(F.lit, rest.ENCODERS))).alias("encoding"))
+    answers = rest.post(sent, transport_factory, lake_for(spark, lake_root).raw("_ledger", uuid.uuid4().hex))
+    fields = F.from_json("body", "map<string,string>")
+    return answers.where("http_status = 200").select("request_id", "encoding", F.explode(fields).alias("name", "value"))
+
+
+REST_POST_SQL = """
+WITH p AS (SELECT path, params, min(request_id) AS request_id FROM fetch_requests GROUP BY path, params),
+e AS (SELECT request_id, unnest(params) AS f, generate_subscripts(params, 1) AS i FROM p),
+f AS (SELECT request_id, f.name AS name, arg_max_null(f.value, i) AS value FROM e WHERE f.name IS NOT NULL GROUP BY ALL)
+SELECT request_id, encoding, name, value
+FROM f CROSS JOIN (VALUES ('json'), ('form')) AS v(encoding)
+WHERE encoding = 'json' OR value IS NOT NULL
+"""
+
+
 # Relational tables --------------------------------------------------------
 
 def iso_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
