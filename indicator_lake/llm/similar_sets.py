@@ -10,8 +10,11 @@ to frequent, and a pair above the threshold must share one of the first few of
 each set; how few follows from the threshold, so no pair is lost. In a first
 round every document is compared with one likely partner. The groups of the
 second round are the components found so far; only documents that share a rare
-shingle with a group they do not belong to are compared with it. Thousands of
-near copies thus cost one comparison each instead of one for every pair.
+shingle with a group they do not belong to are compared with it. Copies of one
+text can resemble the first partner too little, so rounds in which each
+document asks only the group that holds most of its rare shingles come between,
+for as long as they find partners. Thousands of near copies thus cost a few
+comparisons each instead of one for every pair.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ COUNT_BITS = 20
 # documents share one by chance; each more that is asked for makes the lists one longer.
 SHARED = 4
 
+# Rounds with one group for each document go on while one in so many finds a partner.
+GOING_ON = 10
+
 GROUP_MEMBERS = 128
 GROUP_QUERIES = 2000
 
@@ -207,10 +213,32 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = stored(_open_groups(near, hubs, sets_of(near, hubs), percent), "first-links")
     groups = stored(components(links), "first-groups")
 
-    # Second round: the groups found so far against documents outside them that share a rare shingle.
-    placed = shared.join(groups, F.col("id") == F.col("node"), "left").select(
-        "token", "id", "place", "size", F.coalesce("component", "id").alias("group"))
-    placed = stored(placed, "placed-shingles")
+    def placed_in(groups: DataFrame) -> DataFrame:
+        return stored(shared.join(groups, F.col("id") == F.col("node"), "left").select(
+            "token", "id", "place", "size", F.coalesce("component", "id").alias("group")), "placed-shingles")
+
+    def members_of(placed: DataFrame, queries: DataFrame) -> DataFrame:
+        return placed.select("group", "id").distinct().join(queries.select("group").distinct(), "group", "left_semi")
+
+    # Rounds between: each document against the one other group that holds most of its rare shingles.
+    placed, asked, answered = placed_in(groups), 1, 1
+    while answered * GOING_ON >= asked:
+        most = placed.groupBy("token", "group").agg(F.count("*").alias("n")).groupBy("token").agg(
+            F.max_by("group", F.struct("n", -F.col("group"))).alias("other"))
+        near = (placed.join(most, "token").where(F.col("group") != F.col("other")).groupBy("id", "other")
+                .agg(F.count("*").alias("n"), F.first("size").alias("size")).where(F.col("n") >= enough)
+                .groupBy("id").agg(F.max_by("other", F.struct("n", -F.col("other"))).alias("group")))
+        near = stored(near, "next-queries")
+        asked = near.count()
+        if not asked:
+            break
+        members = members_of(placed, near)
+        more = stored(_open_groups(near, members, sets_of(near, members), percent), "next-links")
+        answered = more.select("a").distinct().count()
+        links = links.unionByName(more)
+        placed = placed_in(stored(components(links), "next-groups"))
+
+    # Last round: the groups found so far against all documents outside them that share rare shingles.
     held = placed.groupBy("token", "group").agg(F.max(F.col("size") - F.col("place")).alias("rest"), F.min("size").alias("least"))
     several = held.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     held = held.join(several, "token").withColumnsRenamed({"group": "other"})
@@ -218,7 +246,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         (F.least(F.col("size") - F.col("place"), F.col("rest")) + SHARED - 1) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
     queries = stored(open_.groupBy(F.col("other").alias("group"), "id").agg(F.countDistinct("token").alias("n"), F.first("size").alias("size"))
                      .where(F.col("n") >= enough).select("group", "id"), "second-queries")
-    members = placed.select("group", "id").distinct().join(queries.select("group").distinct(), "group", "left_semi")
+    members = members_of(placed, queries)
     more = _open_groups(queries, members, sets_of(queries, members), percent)
     found = components(links.unionByName(more))
 
