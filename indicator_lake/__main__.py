@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from indicator_lake.plans import analyze, clean, headlines, ingest, predict, prices, quality, series
+from indicator_lake.plans import analyze, changes, clean, headlines, ingest, predict, prices, quality, series
 from indicator_lake.streaming import area_stats, fetch_counts, landing, refresh
 
-MODULES = (clean, analyze, series, headlines, predict, ingest, prices, quality)
+MODULES = (clean, analyze, series, headlines, changes, predict, ingest, prices, quality)
 STREAMS = {
     "streaming_area_stats": area_stats.streaming_area_stats,
     "streaming_fetch_counts": fetch_counts.streaming_fetch_counts,
