@@ -22,6 +22,7 @@ from indicator_lake.llm.tables import read_table, summed_counts
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 EXAMPLES_PER_LANGUAGE = 1500
+SLICES = 256
 UNKNOWN = "und"
 
 _LETTERS: list[np.ndarray] = []
@@ -125,9 +126,11 @@ def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
 
     order = F.xxhash64(F.col(key), F.lit(5))
     rows = docs.where(learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    last = (rows.select(F.col(lang).alias("_lang"), order.alias("_order"))
-            .withColumn("_n", F.row_number().over(Window.partitionBy("_lang").orderBy("_order")))
-            .where(F.col("_n") <= per_language).groupBy("_lang").agg(F.max("_order").alias("_last")))
+    # The first of each slice of a language hold the first of the language, so no task orders all its rows.
+    firsts = rows.select(F.col(lang).alias("_lang"), order.alias("_order"), F.pmod(order, F.lit(SLICES)).alias("_slice"))
+    for group in (["_lang", "_slice"], ["_lang"]):
+        firsts = firsts.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy("_order"))).where(F.col("_n") <= per_language)
+    last = firsts.groupBy("_lang").agg(F.max("_order").alias("_last"))
     chosen = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), order.alias("order")).join(
         F.broadcast(last), (F.col("lang") == F.col("_lang")) & (F.col("order") <= F.col("_last")))
 
