@@ -166,6 +166,29 @@ def test_many_entities_of_one_format_stay_distinct(spark):
     assert len(set(new)) == 300 and not set(new) & {r["text"] for r in rows.collect()}
 
 
+def replaced(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    return [r["new_text"] for r in surrogates.replace_entities(rows, "key").orderBy("row.id").collect()]
+
+
+def test_phones_cards_and_names_of_many_forms(spark):
+    # Made-up numbers and people.
+    numbers = ["+33 1 42 68 53 00", "01 42 68 53 00", "+44 20 7946 0958", "020 7946 0958", "2125550123", "(212) 555-0123", "1-212-555-0123",
+               "+49 (0)30 1234567", "3782 822463 10005", "378282246310005", "30569309025904", "4222222222222", "6304000000000000000"]
+    new = replaced(spark, [f"at {n}, then" for n in numbers])
+    for old, text in zip(numbers, new):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"at {old}, then") and old not in text
+    digits = [re.sub(r"\D", "", text) for text in new]
+    assert new[0].startswith("at +33 ") and digits[0][2:] == digits[1][1:] and digits[2][2:] == digits[3][1:] and digits[4] == digits[5] == digits[6][1:]
+    people = replaced(spark, ["Dr. John Smith met Mr. J. Smith. Later Smith's friend John Smith left; Smithson stayed.", "Mr. John Paul Smith",
+                              "Herr Prof. Dr. Ludwig van Beethoven, BEETHOVEN", "version 1.2.3 of 2024-01-02, 01.02.2023 10:30"])
+    m = re.fullmatch(r"Dr\. (\w{3}o) (\w{5}) met Mr\. [A-Z]\. (\w{5})\. Later (\w{5})'s friend (\w{3}o) (\w{5}) left; Smithson stayed\.", people[0])
+    assert m and {m[2], m[3], m[4], m[6]} == {m[2]} != {"Smith"} and m[1] == m[5]
+    assert people[1].endswith(" " + m[2]) and "Paul" not in people[1]
+    assert re.fullmatch(r"Herr Prof\. Dr\. \w{5}o van (\w{9}), (\w{9})", people[2]) and "eethoven" not in people[2] and "BEETH" not in people[2]
+    assert people[3] == "version 1.2.3 of 2024-01-02, 01.02.2023 10:30"
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "and"], "bb": ["ché", "eau", "que"], "cc": ["sch", "ung", "ver"]}
