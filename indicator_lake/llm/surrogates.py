@@ -156,7 +156,8 @@ def repeated_draws(found: DataFrame, secret: str) -> DataFrame:
     """``key`` and ``draw`` of the pieces whose first surrogates are taken, from a table of ``key``, ``kind``, ``scope`` and ``plain``.
 
     Of pieces that draw the same surrogate the first keeps it. A surrogate must
-    not be an entity of the corpus either. The search ends after ``MOST_DRAWS`` rounds.
+    not be an entity of the corpus either. Given names are compared within
+    their surname. The search ends after ``MOST_DRAWS`` rounds.
     """
     left = stored(found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("kind", "scope", "plain"))), "entities")
     used, again, draw = left.select(F.col("key").alias("used")), [], 0
@@ -205,7 +206,7 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     clean = rows.where(~has).select("row", F.col("text").alias("new_text"), F.lit(0).alias("n_replaced"))
     found = (rows.where(has).withColumn("pattern", _with_mentions(F.col("text")))
              .withColumn("found", F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), pieces)))
-    each = found.select(F.sha2("text", 256).alias("of"), F.explode(F.flatten("found")).alias("piece")).select("of", "piece.*").where("key is not null and kind != 'given name'")
+    each = found.select(F.sha2("text", 256).alias("of"), F.explode(F.flatten("found")).alias("piece")).select("of", "piece.*").where("key is not null")
     again = stored(repeated_draws(each.select("key", "kind", "scope", "plain"), secret), "redrawn")
 
     # Texts that hold an entity drawn again, each with its draws.

@@ -189,6 +189,12 @@ def test_phones_cards_and_names_of_many_forms(spark):
     assert people[3] == "version 1.2.3 of 2024-01-02, 01.02.2023 10:30"
 
 
+def test_people_of_one_surname_stay_distinct(spark):
+    # Made-up people.
+    given = [a + b for a in "AEIOU" for b in "bdlmn"] + [f"T{v}{c}" for v in "aeiou" for c in "mnp"]
+    assert len(set(replaced(spark, [f"Mr {name} Smith" for name in given]))) == len(given)
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "and"], "bb": ["ché", "eau", "que"], "cc": ["sch", "ung", "ver"]}
