@@ -15,7 +15,9 @@ where they are.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +61,8 @@ PATTERNS = {
 # No match starts inside a Latin word, but at a digit, + or (, or where the last match ended; all other places fail fast.
 ANY = r"(?:(?<![a-zA-Z])|(?=[\d+(])|\G)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
-# Characters are replaced by others of the same group.
-GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+# Characters are replaced by others of the same group, letters and digits outside them by others of their script.
+GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñšžčřńśźł", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
           "αεηιουω", "βγδζθκλμνξπρστφχψ", "!#$&*?^~")
 MOST_DRAWS = 20
 
@@ -112,6 +114,46 @@ def _number(digest: Column, place: Column, digits: int = 2) -> Column:
     return F.conv(F.substring(digest, place % 60 * 2 + 1, F.lit(digits)), 16, 10).cast("int")
 
 
+@cache
+def _scripts() -> tuple[str, str, str]:
+    """Ranges of code points: where each starts, and the first and number of the characters that replace its own.
+
+    These are the longest run of letters, or of digits, of the same script.
+    """
+    runs: list[list] = []
+    for code in range(128, 0x32000):
+        char = chr(code)
+        name = unicodedata.name(char, "").split(" ")[0]
+        kind = (name, unicodedata.category(char)[0]) if unicodedata.category(char)[0] in "LN" else None
+        kind = kind if char.lower() == char else "capital"  # never looked up
+        if runs and runs[-1][0] == kind:
+            runs[-1][2] += 1
+        else:
+            runs.append([kind, code, 1])
+    longest = {kind: (first, n) for kind, first, n in sorted((r for r in runs if isinstance(r[0], tuple)), key=lambda r: r[2])}
+    longest["LATIN", "L"] = (ord("a"), 26)
+    to: list[tuple[int, int]] = []
+    for kind, _, _ in runs:
+        if kind == "capital":
+            to.append(to[-1])
+        else:
+            to.append((0, 0) if kind is None else longest[kind] if longest[kind][1] > 4 else (ord("a"), 26))
+    starts = [i for i in range(len(runs)) if i == 0 or to[i] != to[i - 1]]
+    return tuple(",".join(map(str, x)) for x in ([runs[i][1] for i in starts], [to[i][0] for i in starts], [to[i][1] for i in starts]))
+
+
+def _of_script(char: Column, number: Column) -> Column:
+    """A character of the same script; other than letters and digits stay."""
+    starts, firsts, sizes = (F.split(F.lit(x), ",").cast("array<int>") for x in _scripts())
+
+    def other(run: Column) -> Column:
+        code = F.element_at(firsts, run) + number % F.element_at(sizes, run)
+        return (F.when((run == 0) | (F.element_at(sizes, F.greatest(run, F.lit(1))) == 0), char)
+                .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
+
+    return _bound(F.size(F.filter(starts, lambda start: start <= F.ascii(char))), other)
+
+
 def _redraw(word: Column, digest: Column) -> Column:
     """``word`` with its letters and digits replaced, by their places from the end."""
     def add(done: Column, char: Column) -> Column:
@@ -120,7 +162,7 @@ def _redraw(word: Column, digest: Column) -> Column:
             group = F.when(F.instr(F.lit(letters), small) > 0, letters).otherwise(group)
 
         def new(group: Column) -> Column:
-            other = (F.when(group == "", small)
+            other = (F.when(group == "", _of_script(small, _number(digest, done["after"], 4)))
                      .otherwise(F.substring(group, _number(digest, done["after"]) % F.length(group) + 1, F.lit(1))))
             return F.when(char == small, other).otherwise(F.upper(other))
 

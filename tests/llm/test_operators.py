@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -195,6 +196,15 @@ def test_people_of_one_surname_stay_distinct(spark):
     assert len(set(replaced(spark, [f"Mr {name} Smith" for name in given]))) == len(given)
 
 
+def test_letters_of_every_script_are_replaced(spark):
+    # Made-up people and credentials.
+    old = {"Herr ": "Müller", "Señor ": "Núñez", "password=": "密码安全", "Password=": "סיסמה", "password:": "पासवर्ड", "Password:": "٣٤٥٦", "": "كلمة@example.com"}
+    for (title, secret), text in zip(old.items(), replaced(spark, [a + b for a, b in old.items()])):
+        new = text.removeprefix(title)
+        assert len(new) == len(secret) and sum(a == b for a, b in zip(secret[:4], new)) < 2
+        assert [unicodedata.name(c).split()[0] for c in secret[:2]] == [unicodedata.name(c).split()[0] for c in new[:2]]
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "and"], "bb": ["ché", "eau", "que"], "cc": ["sch", "ung", "ver"]}
