@@ -64,6 +64,7 @@ ANY = r"(?:(?<![a-zA-Z])|(?=[\d+(])|\G)(?:" + "|".join(f"(?:{p})" for p in PATTE
 # Characters are replaced by others of the same group, letters and digits outside them by others of their script.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñšžčřńśźł", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
           "αεηιουω", "βγδζθκλμνξπρστφχψ", "!#$&*?^~")
+# After so many draws an entity's format counts as full, and each further surrogate is one character longer.
 MOST_DRAWS = 20
 
 
@@ -175,7 +176,7 @@ def _redraw(word: Column, digest: Column) -> Column:
 
 def replacement(kind: Column, text: Column, key: Column, draw: Column, secret: str) -> Column:
     """What stands for a piece's ``text`` at its ``draw``-th attempt (from 0)."""
-    more = F.lit(0)
+    more = F.greatest(draw - (MOST_DRAWS - 1), F.lit(0))
 
     def by(own: Column) -> Column:
         def octet(o: Column, i: Column) -> Column:
@@ -199,7 +200,8 @@ def repeated_draws(found: DataFrame, secret: str) -> DataFrame:
 
     Of pieces that draw the same surrogate the first keeps it. A surrogate must
     not be an entity of the corpus either. Given names are compared within
-    their surname. The search ends after ``MOST_DRAWS`` rounds.
+    their surname. The search ends when all are distinct: where a format has
+    no values left, surrogates get longer.
     """
     left = stored(found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("kind", "scope", "plain"))), "entities")
     used, again, draw = left.select(F.col("key").alias("used")), [], 0
@@ -213,8 +215,7 @@ def repeated_draws(found: DataFrame, secret: str) -> DataFrame:
         settled = judged.where("not taken")
         again.append(settled.select("key", "draw"))
         left = judged.where("taken").drop("draw", "new", "taken")
-        if draw == MOST_DRAWS or left.isEmpty():
-            again.append(left.select("key", F.lit(draw + 1).alias("draw")))
+        if left.isEmpty():
             break
         used, draw = used.unionByName(settled.select(F.col("new").alias("used"))), draw + 1
     out = again[0].where("false")

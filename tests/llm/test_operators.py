@@ -205,6 +205,13 @@ def test_letters_of_every_script_are_replaced(spark):
         assert [unicodedata.name(c).split()[0] for c in secret[:2]] == [unicodedata.name(c).split()[0] for c in new[:2]]
 
 
+def test_full_formats_still_give_distinct_surrogates(spark):
+    # Made-up credentials: every password of two digits.
+    old = [f"password={n:02}" for n in range(100)]
+    new = replaced(spark, old)
+    assert len(set(new)) == 100 and not set(new) & set(old)
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["the", "ing", "and"], "bb": ["ché", "eau", "que"], "cc": ["sch", "ung", "ver"]}
