@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, read_table, stored, tested, without_keys
+from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, read_table, stored, tested
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -44,10 +44,18 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without exact copies, all columns kept."""
-    gone = stored(copy_groups(docs, key, text).where(~F.col("kept") & F.col(key).isNotNull()).select(key).distinct(),
-                  "copies")
-    return without_keys(docs, key, gone, gone.count())
+    """One row of ``docs`` for each text, that with the largest key, all columns kept.
+
+    Rows are judged by their texts, so keys may repeat. Only rows whose text
+    may have copies are shuffled, and one a task for each text.
+    """
+    repeated = stored(copy_groups(docs, key, text).where("group_size > 1").select("text_sha256").distinct(), "copies")
+    blocks = blocks_for(repeated.count())
+    bitmaps = filter_of_cells(repeated.select(cell_of(F.col("text_sha256"), blocks).alias("cell")).distinct())
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    rows = tested(docs.select(F.struct("*").alias("_row"), F.struct(key).alias("_key"), digest.alias("_sha")), cell_of(F.col("_sha"), blocks), bitmaps)
+    one = rows.where("_maybe").groupBy("_sha").agg(F.max_by("_row", "_key").alias("_row"))
+    return rows.where("not _maybe").select("_row.*").unionByName(one.select("_row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

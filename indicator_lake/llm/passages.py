@@ -131,10 +131,13 @@ def _possible_repeats(docs: DataFrame, window: int, bits: int, sketch) -> DataFr
                 hashes, lowest, doc, start = hashes[order], lowest[order], doc[order], start[order]
                 first = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (lowest[1:] != lowest[:-1])])
                 n = int(first.sum())
+                # The same place can come again, in a repeated row; it is not later than itself.
+                head = np.flatnonzero(first)[np.cumsum(first) - 1]
+                later = (doc != doc[head]) | (start != start[head])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[first].view(np.int64)), pa.array(lowest[first].view(np.int64)), pa.array(doc[first]),
                      pa.array(start[first].astype(np.int32)), pa.nulls(n, pa.list_(pa.int32()))], names=["hash", "run", "id", "start", "starts"])
-                doc, start = doc[~first], start[~first].astype(np.int32)
+                doc, start = doc[later], start[later].astype(np.int32)
                 order = np.lexsort((start, doc))
                 doc, start = doc[order], start[order]
                 edges = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else doc
@@ -179,7 +182,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     found = stored(_possible_repeats(named, window, bits, sketch), "windows")
 
     order = Window.partitionBy("hash", "run").orderBy("id", "start")
-    later = (found.where("hash is not null").select("hash", "run", "id", "start").withColumn("n", F.row_number().over(order))
+    later = (found.where("hash is not null").select("hash", "run", "id", "start").withColumn("n", F.rank().over(order))
              .where("n > 1").groupBy("id").agg(F.collect_list("start").alias("afar")))
     local = found.where("hash is null").groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("near"))
     cuts = stored(later.join(local, "id", "full"), "cuts").withColumnRenamed("id", "cut")

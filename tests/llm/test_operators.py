@@ -123,6 +123,16 @@ def test_repeated_passages(docs):
     assert passages.remove_repeats(empty(docs)).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = words_of(random.Random(7), 50)
+    for parts in (1, 3):  # the same rows in one task, and in several
+        rows = spark.createDataFrame([(5, text), (5, text), (9, text)], "doc_id long, text string").repartition(parts)
+        assert sorted((r["doc_id"], r["n_removed"]) for r in passages.remove_repeats(rows).collect()) == [(5, 0), (5, 0), (9, 50)]
+    rows = spark.createDataFrame([(5, "a"), (5, "b"), (9, "a"), (7, "c"), (7, "c"), (None, "d"), (None, "d"), (None, "a")], "doc_id long, text string")
+    assert {tuple(r) for r in exact_copies.drop_copies(rows).collect()} == {(5, "b"), (9, "a"), (7, "c"), (None, "d")}
+    assert exact_copies.drop_copies(rows).count() == 4
+
+
 def test_mixture_meets_its_targets(docs):
     rows = mixture.take(docs, mixture.word_count(docs["text"])).select("row.*", "size", "source_size", "target", "taken").collect()
     assert len(rows) == docs.count()
