@@ -42,21 +42,22 @@ COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})
 DIALLED_FIRST = rf"^(?:(?:\+|00)[ .-]?{COUNTRY}\D*0?|1\D*(?=(?:\d\D*){{10}}$)|\(?0)?"
 
 # What is detected, the more specific first. An address is tried only where a run of its characters starts or the
-# last match ended: trying each character of a long run would take time with the square of its length.
+# last match ended: trying each character of a long run would take time with the square of its length. Looking at the
+# first character of numbers and titles spares most words the longer patterns.
 PATTERNS = {
     "email": r"(?:(?<![\p{L}\p{N}._%+-])|\G)[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "access key": r"\bAKIA[0-9A-Z]{16}\b",
     "password": r"\b[Pp]assword[=:]\S+",
     "token": r"\b[0-9a-f]{40}\b",
     # 16 to 19 digits in fours, 15 and 14 as some issuers group them, 13 to 15 in one run.
-    "card": (r"(?<![\d.+-])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}"
+    "card": (r"(?=\d)(?<![\d.+-])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3[0689]\d\d[ -]?\d{6}[ -]?\d{4}"
              r"|4\d{12}|(?:5[0678]|6\d)\d{11,13})(?![\d-])"),
     # With a country code; ten digits in groups or one run; national numbers that start with 0.
-    "phone": (r"(?<![\d.+-])(?:(?:\+|00[1-9])(?:[ ./-]?\(?\d\)?){7,15}|(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    "phone": (r"(?=[\d+(])(?<![\d.+-])(?:(?:\+|00[1-9])(?:[ ./-]?\(?\d\)?){7,15}|(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
               r"|1?[2-9]\d\d[2-9]\d{6}|0[1-9](?<gap>[ .-]?)\d\d(?:\k<gap>\d\d){3}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4})(?![\d-]|\.\d)"),
     "social security number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]\d)",
-    "name": rf"\b{TITLES}+{GIVEN}{PARTICLES}{SURNAME}",
+    "name": rf"(?=[CDFHJLMPRS])\b{TITLES}+{GIVEN}{PARTICLES}{SURNAME}",
 }
 # No match starts inside a Latin word, but at a digit, + or (, or where the last match ended; all other places fail fast.
 ANY = r"(?:(?<![a-zA-Z])|(?=[\d+(])|\G)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
