@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from indicator_lake.llm.tables import blocks_for, cell_of, filter_of_cells, read_table, stored, tested
-from indicator_lake.llm.words import hash_runs, hash_words, slices
+from indicator_lake.llm.words import LARGE_SLICE_BYTES, hash_runs, hash_words, slices
 
 WINDOW = 20
 PART_BITS = 20
@@ -72,7 +72,7 @@ def _repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     """
     def hit(batches):
         for batch in batches:
-            for _, raw, offsets in slices(batch.column("text")):
+            for _, raw, offsets in slices(batch.column("text"), LARGE_SLICE_BYTES):
                 cells = np.sort(np.concatenate(_cells(_windows(raw, offsets, window)[-1], bits)))
                 cells = cells[np.concatenate([np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]])]
                 parts = cells >> PART_BITS
@@ -117,7 +117,7 @@ def _possible_repeats(docs: DataFrame, window: int, bits: int, sketch) -> DataFr
     def compare(batches):
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for at, raw, offsets in slices(batch.column("text")):
+            for at, raw, offsets in slices(batch.column("text"), LARGE_SLICE_BYTES):
                 words, starts, place, lowest, _ = _windows(raw, offsets, window)
                 one, two = _cells(lowest, bits)
                 maybe = _has(one, sketch.value) & _has(two, sketch.value)

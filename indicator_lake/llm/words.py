@@ -17,8 +17,10 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 # Texts are hashed in slices of about this many bytes, so that the temporary
-# arrays of a task stay small whatever an Arrow batch holds.
-SLICE_BYTES = 4 << 20
+# arrays of a task stay small whatever an Arrow batch holds. Passes that reduce
+# each slice to what is distinct in it can ask for larger ones.
+SLICE_BYTES = 512 << 10
+LARGE_SLICE_BYTES = 4 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,15 +33,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+def byte_values(lower: bool, between: bytes = b" \t\n\v\f\r") -> np.ndarray:
+    """A value for every byte: 0 for those that stand between words; with ``lower``, A to Z count as a to z."""
     values = mix(np.arange(1, 257, dtype=_U64)) | _U64(1)
-    values[[0x20, *range(0x09, 0x0E)]] = 0
+    values[list(between)] = 0
     if lower:
         values[65:91] = values[97:123]
     return values
 
 
-_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
+_VALUES = {lower: byte_values(lower) for lower in (False, True)}
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -51,16 +54,18 @@ def _powers(base: int, n: int) -> np.ndarray:
         have = np.full(size, base, dtype=_U64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= 2 * SLICE_BYTES:
+        if size <= 2 * LARGE_SLICE_BYTES:
             _POWERS[base] = have
     return have[:n]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts: (first row, bytes, text offsets in them).
 
-    Null texts are empty. A text longer than a slice gets a run of its own.
+    A run has about ``size`` bytes. Null texts are empty. A text longer than a
+    run gets one of its own.
     """
+    size = size or SLICE_BYTES
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -69,7 +74,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
         end = min(max(end, at + 1), len(texts))
         yield at, raw[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
@@ -85,11 +90,14 @@ def word_starts(raw: np.ndarray, offsets: np.ndarray, values: np.ndarray | None
     return np.flatnonzero(first)
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the position of each text's first word among them (one more at the end)."""
+def hash_words(raw: np.ndarray, offsets: np.ndarray, lower: bool = False, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the position of each text's first word among them (one more at the end).
+
+    ``values`` are other byte values than the usual ones, see ``byte_values``.
+    """
     if not len(raw):
         return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
-    values = _VALUES[lower][raw]
+    values = (_VALUES[lower] if values is None else values)[raw]
     starts = word_starts(raw, offsets, values)
     if not len(starts):
         return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
