@@ -115,17 +115,18 @@ def fit_languages(docs: DataFrame, learn: Column, key: str = "doc_id", text: str
     """A model of the languages that rows where ``learn`` holds name.
 
     It is trained on at most ``per_language`` rows of each, the first by a hash
-    of the key; document frequencies come from all rows.
+    of the key; document frequencies come from all of them, and nothing from
+    rows without a language or outside ``learn``.
     """
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for t in batch.column(0).to_pylist():
             total[features(t)[0]] += 1
 
-    frequency = summed_counts(docs.select(text), count, FEATURES)
+    rows = docs.where(learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    frequency = summed_counts(rows.select(text), count, FEATURES)
     idf = np.log((1 + frequency.max()) / (1 + frequency)) + 1
 
     order = F.xxhash64(F.col(key), F.lit(5))
-    rows = docs.where(learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
     # The first of each slice of a language hold the first of the language, so no task orders all its rows.
     firsts = rows.select(F.col(lang).alias("_lang"), order.alias("_order"), F.pmod(order, F.lit(SLICES)).alias("_slice"))
     for group in (["_lang", "_slice"], ["_lang"]):
