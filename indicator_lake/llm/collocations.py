@@ -33,8 +33,10 @@ NO_LANGUAGE = "und"
 # so there are at most HOT such prefixes of each length and no task gets a whole long stripe.
 HOT = 1000
 STRIPE_PARTS = 256
-# Words of text for each partition in which stripes are merged.
-WORDS_PER_PARTITION = 2_000_000
+# Bytes of text for each partition in which stripes are merged.
+BYTES_PER_PARTITION = 16 << 20
+# A frequent phrase has so many bits of the filter, so about one in as many others passes by chance.
+BITS_PER_PHRASE = 64
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -113,9 +115,10 @@ def _slice_stripes(raw: np.ndarray, offsets: np.ndarray, languages: np.ndarray,
 
 
 def stripes(docs: DataFrame, lengths: tuple[int, ...], known: Known | None = None) -> DataFrame:
-    """Stripes of each slice of ``docs`` (lang, text): ``lang``, ``prefix``, ``part``, and the arrays ``next`` and ``count``.
+    """Stripes of each slice of ``docs`` (lang, text): ``lang``, ``prefix``, ``part``, ``next`` and ``count``.
 
-    With ``known``, only for phrases all of whose parts of that length are frequent.
+    ``next`` holds the next words joined by spaces, which takes a third of the
+    room of an array, and ``count`` the array of their counts. With ``known``, only for phrases all of whose parts of that length are frequent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -128,24 +131,23 @@ def stripes(docs: DataFrame, lengths: tuple[int, ...], known: Known | None = Non
                     found = _slice_stripes(raw, offsets, codes[at:at + len(offsets) - 1], length, shared.value)
                     if found:
                         language, prefixes, part, ends, following, counts = found
-                        lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), x) for x in (following, pa.array(counts))]
-                        yield pa.RecordBatch.from_arrays([names.take(pa.array(language)), prefixes, pa.array(part.astype(np.int32)), *lists],
+                        following, counts = (pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), x) for x in (following, pa.array(counts.astype(np.int32))))
+                        yield pa.RecordBatch.from_arrays([names.take(pa.array(language)), prefixes, pa.array(part.astype(np.int32)), pc.binary_join(following, " "), counts],
                                                          names=["lang", "prefix", "part", "next", "count"])
 
-    return docs.mapInArrow(build, "lang string, prefix string, part int, next array<string>, count array<long>")
+    return docs.mapInArrow(build, "lang string, prefix string, part int, next string, count array<int>")
 
 
-def merged(found: DataFrame, partitions: int | None = None) -> DataFrame:
+def merged(found: DataFrame, partitions: int) -> DataFrame:
     """Stripes merged word by word: ``lang``, ``prefix``, ``next`` and ``count``, one row for each entry."""
     keys = ["lang", "prefix", "part"]
-    found = found.repartition(partitions, *keys) if partitions else found.repartition(*keys)
-    entries = found.select(*keys, F.inline(F.arrays_zip("next", "count")))
+    entries = found.repartition(partitions, *keys).select(*keys, F.inline(F.arrays_zip(F.split("next", " ").alias("next"), "count")))
     return entries.groupBy(*keys, "next").agg(F.sum("count").alias("count")).drop("part")
 
 
 def _known(phrases: DataFrame, length: int, total: int, before: np.ndarray) -> Known:
     """What phrases of ``length`` words (phrase, count) tell to longer stripes."""
-    blocks = blocks_for(phrases.count())
+    blocks = blocks_for(phrases.count(), BITS_PER_PHRASE)
 
     @F.arrow_udf("long")
     def hashed(column: pa.Array) -> pa.Array:
@@ -169,10 +171,10 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     The first has ``lang``, ``phrase``, ``length`` and ``count``; the second ``lang`` and ``n``.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).cast("string").alias("text")).where("text is not null")
-    words = stored(merged(stripes(docs, (0,))).select("lang", F.col("next").alias("phrase"), "count"), "words")
+    partitions = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PARTITION
+    words = stored(merged(stripes(docs, (0,)), partitions).select("lang", F.col("next").alias("phrase"), "count"), "words")
     sizes = stored(words.groupBy("lang").agg(F.sum("count").alias("n")), "language-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    partitions = max(1, total // WORDS_PER_PARTITION)
     found = [words.where(F.col("count") >= least).withColumn("length", F.lit(1))]
     known, length = _known(found[0], 1, total, np.zeros(0, np.uint64)), 1
     for lengths in ((1,), tuple(range(2, longest))):
