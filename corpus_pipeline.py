@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_lake.llm import byte_pairs, exact_copies, mixture, similar_sets, toxicity
-from indicator_lake.llm.tables import read_table, stored, without_keys
+from indicator_lake.llm.tables import read_table, small_side, stored, without_keys
 
 TOXIC_FROM = 0.7
 
@@ -29,11 +29,26 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return exact_copies.drop_copies(docs)
 
 
+def own_keys(docs: DataFrame) -> DataFrame:
+    """All rows as a column ``row``, with a ``key`` that different texts never share.
+
+    It is the id, unless other texts repeat it or it is null: then all texts but
+    one of that id get a hash above all ids.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"))
+    several = rows.groupBy("_id").agg(F.min("_text").alias("_first"), F.max("_text").alias("_last")).where("_id is null or _first != _last")
+    several = small_side(several.select(F.col("_id").alias("_same"), "_first"), "repeated-ids")
+    hashed = F.xxhash64("_id", "_text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    other = F.col("_id").isNull() | F.coalesce(F.col("_text") != F.col("_first"), F.lit(False))
+    return rows.join(several, F.col("_id") == F.col("_same"), "left").select("row", F.when(other, hashed).otherwise(F.col("_id")).alias("key"))
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    found = similar_sets.similar_documents(docs)
-    gone = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return without_keys(docs, "doc_id", gone, gone.count())
+    rows = own_keys(docs)
+    found = similar_sets.similar_documents(rows.select("key", "row.text"), key="key")
+    gone = stored(found.where("key != component_id").select("key").distinct(), "near-copies")
+    return without_keys(rows, "key", gone, gone.count()).select("row.*")
 
 
 def to_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

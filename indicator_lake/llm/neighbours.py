@@ -19,11 +19,13 @@ from pyspark.sql.window import Window
 
 from indicator_lake.llm.tables import meetings, read_table, stored
 
+# Rows that the partitions are learned from: so many, or more where many parts need them.
 SAMPLE = 6000
+SAMPLE_OF_PART = 24
 GRAPH_NEIGHBOURS = 10
 PART_ROWS = 4000
 WANTED_RECALL = 0.97
-MOST_PARTS = 64
+MOST_PARTS = 512
 HIDDEN = 64
 
 
@@ -167,7 +169,9 @@ def nearest(table: DataFrame, is_query: str, key: str = "vec_id", vector: str =
     searched among all rows but those with their own key. Nearness is the inner
     product in double precision; of equals the smaller key comes first. Rows
     without a key, and vectors that are null, zero, hold a null or non-finite
-    number, or are not of the table's commonest length take no part.
+    number, or are not of the table's commonest length take no part. Rows that
+    repeat a key count as one, with the vector of any of them. A query gets ``k``
+    rows wherever the table has so many others.
     """
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(
@@ -177,23 +181,34 @@ def nearest(table: DataFrame, is_query: str, key: str = "vec_id", vector: str =
         return rows.selectExpr("id as query_id", "1 as rank", f"id as `{key}`", "cast(0 as double) as score").limit(0)
     rows = rows.where(F.size("vector") == lengths[0]["n"])
 
-    sample = rows.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     parts = 1
     while parts < MOST_PARTS and parts * PART_ROWS < lengths[0]["rows"]:
         parts *= 2
-    router = table.sparkSession.sparkContext.broadcast(train_router(_matrix(sample), parts, k))
+    sample = rows.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(max(SAMPLE, SAMPLE_OF_PART * parts)).select("vector")
+    router = table.sparkSession.sparkContext.broadcast(train_router(_matrix(sample.toArrow()["vector"].combine_chunks()), parts, k))
 
-    def route(batches):
+    def settle(batches):
         for batch in batches:
-            order = np.argsort(-router.value.chances(_matrix(batch.column("vector"))), axis=1, kind="stable")[:, :router.value.visits]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1]), pa.array(order.ravel().astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "parts"])
-
-    routed = stored(rows.mapInArrow(route, "id long, parts array<int>"), "routes")
-    members = routed.select(F.col("parts")[0].alias("group"), "id")
-    queries = routed.where(is_query).select(F.explode("parts").alias("group"), "id")
-    content = rows.dropDuplicates(["id"]) if routed.count() > routed.select("id").distinct().count() else rows
-    found = meetings(queries.distinct(), members.distinct(), content, PART_ROWS, 2000).mapInArrow(_compare(k), "query long, found long, score double")
+            own = router.value.chances(_matrix(batch.column("vector"))).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(own.astype(np.int32))], names=["id", "group"])
+
+    members = stored(rows.mapInArrow(settle, "id long, group int").distinct(), "members")
+    held = np.zeros(parts, np.int64)
+    for group, n in members.groupBy("group").count().collect():
+        held[group] = n
+
+    def visit(batches):
+        """The most probable parts of each query: as many as recall takes, and more until they hold k others."""
+        for batch in batches:
+            order = np.argsort(-router.value.chances(_matrix(batch.column("vector"))), axis=1, kind="stable")
+            before = np.cumsum(held[order], axis=1) - held[order]
+            visited = (before <= k) | (np.arange(order.shape[1]) < router.value.visits)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), visited.sum(axis=1))), pa.array(order[visited].astype(np.int32))],
+                                             names=["id", "group"])
+
+    queries = stored(rows.where(is_query).mapInArrow(visit, "id long, group int").distinct(), "visits")
+    content = rows.dropDuplicates(["id"]) if lengths[0]["rows"] > rows.select("id").distinct().count() else rows
+    found = meetings(queries, members, content, PART_ROWS, 2000).mapInArrow(_compare(k), "query long, found long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         F.col("query").alias("query_id"), "rank", F.col("found").alias(key), "score")

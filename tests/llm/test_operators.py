@@ -257,3 +257,27 @@ def test_neighbours_with_ties_and_odd_vectors(spark):
     usable = {i: np.array(v) for i, v in vectors.items() if any(v)}
     assert got == {q: [(i, -s) for s, i in sorted((-float(v @ usable[q]), i) for i, v in usable.items() if i != q)[:5]] for q in usable if q % 20 == 0}
     assert neighbours.nearest(empty(table), "id % 20 = 0").count() == 0
+
+
+def test_neighbours_in_many_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 60)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(0, 2, (30, 12))
+    vectors = centres[rng.integers(0, 30, 2500)] + rng.normal(0, 1, (2500, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    found = {}
+    for r in neighbours.nearest(table, "id % 20 = 0").collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert {q: len(f) for q, f in found.items()} == {q: 20 for q in range(0, 2500, 20)}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(125), np.arange(0, 2500, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(found[20 * i] & set(b.tolist())) / 20 for i, b in enumerate(best)]) >= 0.9
+
+
+def test_language_learns_from_allowed_rows_only(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choice(["the and", "que les", "der und"]) for _ in range(9)), rng.choice(["aa", "bb", None])) for i in range(90)]
+    other = [(i, t if i % 2 and lang else f"other words {i}", lang) for i, t, lang in rows]
+    one, two = (language.fit_languages(t, t["doc_id"] % 2 == 1) for t in (spark.createDataFrame(r, "doc_id int, text string, lang string") for r in (rows, other)))
+    assert np.array_equal(one.weights, two.weights) and np.array_equal(one.idf, two.idf) and one.temperature == two.temperature
