@@ -60,7 +60,7 @@ def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     keyed = docs.select(F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha")).alias("doc"), "text")
-    coded = byte_pairs.decode_tokens(byte_pairs.encode_texts(keyed, ranks, key="doc"), ranks, key="doc")
+    coded = byte_pairs.recode_texts(keyed, ranks, key="doc")
     return coded.select("doc.doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                         (F.sha2("decoded", 256) == F.col("doc.sha")).alias("round_trip"))
 

@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # does not continue, and before white space that follows something else.
 ALWAYS_SPLIT = r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=\S)(?=\s)"
 
-LEAF_CHARS = 4096
+LEAF_CHARS = 1024
 LEAF_TOKENS = 1 << 16
 BATCH_BYTES = 8 << 20
 
@@ -142,9 +142,23 @@ def decode_tokens(encoded: DataFrame, ranks: str, key: str = "doc_id") -> DataFr
     return encoded.select(key, "token_ids").mapInArrow(decoded, f"`{key}` {kind}, token_ids binary, decoded binary")
 
 
+def recode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one pass, so that a task needs one Python worker and one codec."""
+    def recoded(batches):
+        codec = _codec(ranks)
+        for whole in batches:
+            for batch in _pieces(whole, "text"):
+                ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
+                columns = [pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()), pa.array(map(codec.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=[key, "token_ids", "decoded"])
+
+    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
+    return rows.mapInArrow(recoded, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids binary, decoded binary")
+
+
 def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """Number of tokens and SHA-256 of the ids and of the text decoded from them, for every document."""
-    return decode_tokens(encode_texts(docs, ranks), ranks).selectExpr(
+    return recode_texts(docs, ranks).selectExpr(
         "doc_id", "cast(octet_length(token_ids) div 4 as long) as n_tokens", "sha2(token_ids, 256) as ids_sha256",
         "sha2(decoded, 256) as decoded_sha256")
 

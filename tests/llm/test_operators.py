@@ -74,6 +74,11 @@ def test_codec_equals_the_reference_tokenizer(monkeypatch):
 def test_every_row_is_encoded_and_decoded(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = texts_by_id(docs)
+    codec = byte_pairs.Codec(ranks)
+    apart = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks), ranks).collect()
+    for r in [*apart, *byte_pairs.recode_texts(docs, ranks).collect()]:
+        text = texts[r["doc_id"]] or ""
+        assert (np.frombuffer(r["token_ids"], "<u4").tolist(), bytes(r["decoded"])) == (codec.part.encode_ordinary(text), text.encode())
     rows = byte_pairs.token_digests(docs, ranks).collect()
     assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
     assert byte_pairs.token_digests(empty(docs), ranks).count() == 0
