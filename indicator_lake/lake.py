@@ -109,6 +109,9 @@ class Lake:
     def predictions(self, dataset: str | None) -> str:
         return self.refined("ml_predictions", dataset_short_name(dataset), "predictions")
 
+    def saved_models(self, *parts: str) -> str:
+        return self.refined("models", *parts)
+
     @property
     def model_metrics(self) -> str:
         return self.refined("ml_predictions", "_metrics")

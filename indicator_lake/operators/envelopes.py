@@ -95,8 +95,10 @@ def element_keys(pages: DataFrame, carry=("dataset", "fetch_id")) -> DataFrame:
     """(carry..., key, is_null) for every top-level key of every element of ok envelopes."""
     parsed = pages.select(*carry, F.from_json("body", "struct<value: array<map<string,string>>>").alias("_j"))
     el = parsed.select(*carry, F.explode("_j.value").alias("_e"))
-    return el.select(*carry, F.explode("_e").alias("key", "_v")).select(
-        *carry, "key", F.col("_v").isNull().alias("is_null"))
+    # A key can be repeated within an element; it counts once, with its last value.
+    keys = el.withColumn("key", F.explode(F.array_distinct(F.map_keys("_e"))))
+    own = F.filter(F.map_entries("_e"), lambda e: e["key"] == F.col("key"))
+    return keys.select(*carry, "key", F.element_at(own, -1)["value"].isNull().alias("is_null"))
 
 
 def key_profile(pages: DataFrame) -> DataFrame:
@@ -173,10 +175,11 @@ def unanswered(plan: DataFrame, fetches: DataFrame) -> DataFrame:
     ``fetches`` has one row per fetch (see :func:`fetch_statuses`). The window
     holds the few fetches of one url.
     """
-    usable = (F.col("http_status") == 200) & (F.col("envelope_status") == OK)
+    answered = F.col("http_status").eqNullSafe(200)
+    usable = answered & (F.col("envelope_status") == OK)
     newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
     seen = fetches.withColumn("_good", usable).withColumn("_since_good", ~F.max("_good").over(newest_first))
-    reason = F.when(F.col("http_status") != 200, "http_error").otherwise(F.col("envelope_status"))
+    reason = F.when(~answered, "http_error").otherwise(F.col("envelope_status"))
     state = seen.groupBy("url").agg(
         F.max_by(reason, F.struct("fetched_at", "fetch_id")).alias("reason"),
         F.count_if("_since_good").alias("n_failures"),

@@ -234,10 +234,10 @@ def retry_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 RETRY_PLAN_SQL = f"""
 WITH {_VALIDATED_SQL},
-v AS (SELECT *, http_status = 200 AND envelope_status = 'ok' AS good, (fetched_at, fetch_id) AS turn FROM validated),
+v AS (SELECT *, coalesce(http_status = 200 AND envelope_status = 'ok', false) AS good, (fetched_at, fetch_id) AS turn FROM validated),
 last_good AS (SELECT url, max(turn) AS turn, max(fetched_at) AS fetched_at FROM v WHERE good GROUP BY url),
 state AS (
-  SELECT v.url, arg_max(CASE WHEN http_status <> 200 THEN 'http_error' ELSE envelope_status END, v.turn) AS reason,
+  SELECT v.url, arg_max(CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error' ELSE envelope_status END, v.turn) AS reason,
          count(*) FILTER (WHERE g.url IS NULL OR v.turn > g.turn) AS n_failures, max(g.fetched_at) AS last_good_at
   FROM v LEFT JOIN last_good g ON v.url = g.url GROUP BY v.url
 ),
@@ -443,6 +443,13 @@ def current_snapshots(pages: DataFrame) -> DataFrame:
     return cur.select("dataset", "url", "fetch_id", "fetched_at", "n_elements", "body")
 
 
+CURRENT_SNAPSHOTS_SQL = f"""
+WITH {_VALIDATED_SQL}
+SELECT url, arg_max(body, (fetched_at, fetch_id)) AS body FROM validated
+WHERE http_status = 200 AND envelope_status = 'ok' GROUP BY url
+"""
+
+
 def api_to_refined_stats(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Current pages flattened, cleaned and summarised per area and dataset with the exact median."""
     from .clean import read_trusted, write_trusted
