@@ -96,9 +96,10 @@ def element_keys(pages: DataFrame, carry=("dataset", "fetch_id")) -> DataFrame:
     parsed = pages.select(*carry, F.from_json("body", "struct<value: array<map<string,string>>>").alias("_j"))
     el = parsed.select(*carry, F.explode("_j.value").alias("_e"))
     # A key can be repeated within an element; it counts once, with its last value.
-    keys = el.withColumn("key", F.explode(F.array_distinct(F.map_keys("_e"))))
-    own = F.filter(F.map_entries("_e"), lambda e: e["key"] == F.col("key"))
-    return keys.select(*carry, "key", F.element_at(own, -1)["value"].isNull().alias("is_null"))
+    keys = F.array_distinct(F.map_keys("_e"))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries("_e"), lambda e: e["key"] == k), -1)["value"])
+    once = F.when(F.size(keys) < F.size("_e"), F.map_from_arrays(keys, last)).otherwise(F.col("_e"))
+    return el.select(*carry, F.explode(once).alias("key", "_v")).select(*carry, "key", F.col("_v").isNull().alias("is_null"))
 
 
 def key_profile(pages: DataFrame) -> DataFrame:
