@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -106,22 +106,22 @@ def summed_counts(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], N
     """
     schema = "part int, counts binary"
 
-    def batch_of(arrays: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(arrays), pa.int32()), pa.array([x.tobytes() for x in arrays.values()], pa.binary())],
-                                          names=["part", "counts"])
+    def sent(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for part, counts in arrays:
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["part", "counts"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
             count(batch, total)
-        yield batch_of(dict(enumerate(total.reshape(parts, -1))))
+        yield from sent(enumerate(total.reshape(parts, -1)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield batch_of(sums)
+        yield from sent(sums.items())
 
     out = np.zeros((parts, size // parts), np.int64)
     for row in df.mapInArrow(each, schema).repartition(parts, "part").mapInArrow(add, schema).toLocalIterator():

@@ -22,6 +22,8 @@ from indicator_lake.llm.words import mix, slices
 RUN_BYTES = 5
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
+# Bytes of text whose runs are hashed at a time; a dozen arrays of numbers go with each.
+SLICE_BYTES = 128 << 10
 
 # Bounds of the training rows; the first by a hash of the key are taken.
 TOXIC_EXAMPLES = 4000
@@ -34,7 +36,7 @@ _BYTES[0x09:0x0E] = _BYTES[0x20]
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(First row, offsets of the texts, hashed runs of bytes by their start); runs across texts are -1."""
-    for at, raw, offsets in slices(texts):
+    for at, raw, offsets in slices(texts, SLICE_BYTES):
         total = np.zeros(max(0, len(raw) - RUN_BYTES + 1), np.uint64)
         for k in range(RUN_BYTES):
             total = total * np.uint64(0x100000001B3) + _BYTES[raw[k:k + len(total)]]
@@ -47,12 +49,12 @@ def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _count_texts(batch: pa.RecordBatch, total: np.ndarray) -> None:
     """Add 1 for each text to the features it holds."""
-    last = np.zeros(FEATURES, np.int64)
+    last = np.zeros(FEATURES, np.int32)
     for _, offsets, found in runs(batch.column("text")):
         for i in range(len(offsets) - 1):
             own = found[offsets[i]:offsets[i + 1]]
             own = own[own >= 0]
-            place = np.arange(len(own))
+            place = np.arange(len(own), dtype=np.int32)
             last[own] = place
             total[own[last[own] == place]] += 1
 
