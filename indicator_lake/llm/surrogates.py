@@ -15,6 +15,8 @@ where they are.
 
 from __future__ import annotations
 
+import os
+import secrets
 import unicodedata
 from collections.abc import Callable
 from functools import cache
@@ -272,7 +274,13 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     return clean.unionByName(plain.unionByName(looked).select("row", joined.alias("new_text"), F.size("found").alias("n_replaced")))
 
 
-def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data and credentials replaced."""
+def documents_without_personal_data(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Every document with its personal data and credentials replaced.
+
+    Whoever knows the secret can work out the surrogate of a guessed entity. It
+    comes from the caller or from SURROGATE_SECRET; without either, every call
+    draws a new one, and surrogates of different calls don't match.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return replace_entities(docs, secret="documents").select("row.doc_id", F.col("new_text").alias("text"), "n_replaced")
+    secret = secret or os.environ.get("SURROGATE_SECRET") or secrets.token_hex(32)
+    return replace_entities(docs, secret=secret).select("row.doc_id", F.col("new_text").alias("text"), "n_replaced")

@@ -286,3 +286,14 @@ def test_language_learns_from_allowed_rows_only(spark):
     other = [(i, t if i % 2 and lang else f"other words {i}", lang) for i, t, lang in rows]
     one, two = (language.fit_languages(t, t["doc_id"] % 2 == 1) for t in (spark.createDataFrame(r, "doc_id int, text string, lang string") for r in (rows, other)))
     assert np.array_equal(one.weights, two.weights) and np.array_equal(one.idf, two.idf) and one.temperature == two.temperature
+
+
+def test_surrogates_depend_on_the_secret(spark, tmp_path, monkeypatch):
+    # Made-up numbers.
+    rows = [(i, f"call +1 212-555-{1000 + i}") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = lambda secret=None: {r["text"] for r in surrogates.documents_without_personal_data(spark, str(tmp_path), secret).collect()}
+    monkeypatch.setenv("SURROGATE_SECRET", "one")
+    assert texts() == texts("one") != texts("two")
+    monkeypatch.delenv("SURROGATE_SECRET")
+    assert texts() != texts()
