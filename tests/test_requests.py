@@ -49,3 +49,11 @@ def test_a_refused_post_is_recorded(spark, tmp_path):
     requests = spark.createDataFrame([(1, "json", "http://a", [])],
                                      "request_id long, encoding string, url string, params array<struct<name:string,value:string>>")
     assert [r.error for r in rest.post(requests, Refusing, str(tmp_path / "ledger")).collect()] == ["ConnectionRefusedError: refused"]
+
+
+def test_folders_named_as_spark_names_them(monkeypatch, tmp_path):
+    seen = []
+    monkeypatch.setattr(rest.pafs, "FileSystem", type("Recorder", (), {"from_uri": staticmethod(seen.append)}))
+    for uri in ("s3a://bucket/lake", "s3n://bucket/lake", "s3://bucket/lake", "hdfs://host/lake", str(tmp_path)):
+        rest.open_folder(uri)
+    assert seen == ["s3://bucket/lake"] * 3 + ["hdfs://host/lake", str(tmp_path)]
