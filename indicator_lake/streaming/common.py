@@ -50,7 +50,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows to ``<path>/batch_id=<id>``, replacing a previous attempt of that batch."""
-    df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+    # The mark that ``finished_batches`` looks for, whatever the session's setting.
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+
+
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the batches that were written to the end under ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    done = fs.globStatus(hadoop.Path(f"{path}/batch_id=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in done)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
