@@ -77,6 +77,28 @@ def test_fetch_sends_each_request_once(spark, tmp_path):
     assert {r.dataset for r in ans.collect()} == {"D", "E"}
 
 
+class LoggingReplay(rest.ReplayTransport):
+    """Logs every bucket it reads."""
+
+    def _load(self, b):
+        if b != self._bucket:
+            with open(f"{self.path}.log", "a") as f:
+                f.write(f"{b}\n")
+        return super()._load(b)
+
+
+def test_replay_reads_each_bucket_once(spark, tmp_path):
+    # Made-up answers.
+    path = str(tmp_path / "answers")
+    urls = [f"http://x/{i}?é={i}" for i in range(200)]
+    answers = spark.createDataFrame([(u, i, 200, f"body {i}") for i, u in enumerate(urls)], "url string, fetch_id bigint, http_status int, body string")
+    assert rest.record_answers(answers, path, buckets=16) == 16
+    requests = spark.createDataFrame([("D", "GET", u) for u in [*urls, "http://x/unknown"]], "dataset string, method string, url string")
+    got = rest.fetch(requests, lambda: LoggingReplay(path, 16), str(tmp_path / "ledger"), partitions=4).collect()
+    assert {r.url: r.body for r in got} == {u: f"body {i}" for i, u in enumerate(urls)} | {"http://x/unknown": None}
+    assert sorted(map(int, open(f"{path}.log").read().split())) == list(range(16))
+
+
 def test_archive_replaces_only_its_dataset(spark, tmp_path):
     # Made-up answers.
     path = str(tmp_path / "archive")
