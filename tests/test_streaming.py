@@ -80,6 +80,39 @@ def test_late_older_snapshot_never_replaces_newer(spark, tmp_path):
     assert [(r.url, r.fetch_id, r.n_elements) for r in got] == [("u1", 2, 1)]
 
 
+def test_small_batches_write_only_their_snapshots(spark, tmp_path):
+    # Made-up pages: 40 urls at first, then one of them again in every batch.
+    folder, state = tmp_path / "landed" / "api_pages.parquet", tmp_path / "state"
+    folder.mkdir(parents=True)
+
+    def page(fetch_id, url, day):
+        at = f"2026-03-{day:02d} 10:00:00"
+        return fetch_id, "D", url, at, at, 200, '{"value":[{"a":%d}]}' % fetch_id
+
+    def land(i, rows):
+        _pages_file(folder / f"part-{i}.parquet", rows)
+        refresh.run_refresh(spark, str(tmp_path / "landed"), str(state), str(tmp_path / "checkpoint"), merge_every=3).awaitTermination()
+        return {r.url: r.fetch_id for r in refresh.snapshots(spark, str(state)).collect()}
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in state.rglob("*.parquet")}
+
+    expected = {f"u{i}": i for i in range(40)}
+    assert land(0, [page(i, f"u{i}", 1) for i in range(40)]) == expected
+    assert land(1, [page(101, "u1", 2)]) == expected | {"u1": 101}
+    assert not files()
+    assert land(2, [page(102, "u1", 3)]) == expected | {"u1": 102}
+    merged = files()
+    assert merged and spark.read.parquet(str(state)).count() == 40
+    assert spark.read.parquet(f"{state}-recent").count() == 0
+    assert land(3, [page(103, "u1", 2), page(104, "u2", 5)]) == expected | {"u1": 102, "u2": 104}
+    assert files() == merged
+    assert spark.read.parquet(f"{state}-recent").count() == 2
+    land(4, [page(105, "new", 5)])
+    assert land(5, [page(102, "u1", 3)]) == expected | {"u1": 102, "u2": 104, "new": 105}
+    assert len(merged.items() & files().items()) >= len(merged) - 3  # buckets without new snapshots stay
+
+
 def test_fetch_counts_accept_late_rows_within_a_week(spark, tmp_path):
     folder = tmp_path / "landed" / "api_pages.parquet"
     folder.mkdir(parents=True)
