@@ -16,7 +16,7 @@ CELL = ("DATABASE_ID", "INDICATOR", "REF_AREA", "SEX", "TIME_PERIOD")
 SINCE = "2026-03-16 00:00:00"
 
 
-def snapshot_states(fetches: DataFrame, since: str) -> DataFrame:
+def snapshot_states(fetches: DataFrame, since: str = SINCE) -> DataFrame:
     """``fetch_id`` of the pages that make up the state before ``since`` or the state now, with a flag for each.
 
     A state holds the newest usable fetch of every url.

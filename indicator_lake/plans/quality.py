@@ -3,18 +3,22 @@
 ``indicator_catalog`` describes every indicator as landed: its unit, how many
 areas and series report it, over which years, and how much of it is
 estimated or flagged latest. ``area_quality_report`` shows, per area, how
-much of what it reports is usable after typing.
+much of what it reports is usable after typing. ``zero_fill_impact`` shows
+what counting missing values as zero does to the areas' means.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import JUNK, MISSING, parse_period, parse_value, value_outcome
 from ..sources.landed import raw_observations
 from .common import PARSED_PERIOD_SQL, PARSED_VALUE_SQL, VALUE_OUTCOME_SQL
 
+# Means that differ by no more than this share of their size differ by rounding.
+ROUNDING = 1e-12
+
 _BREAKDOWNS = ("REF_AREA", "SEX", "AGE", "URBANISATION", "COMP_BREAKDOWN_1")
 
 
@@ -91,3 +95,45 @@ SELECT REF_AREA, count(*) AS n_rows, count(DISTINCT INDICATOR) AS n_indicators,
 FROM (SELECT REF_AREA, INDICATOR, {VALUE_OUTCOME_SQL} AS o, {PARSED_PERIOD_SQL} AS p FROM raw_observations)
 GROUP BY REF_AREA
 """
+
+
+def zero_fill_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far counting missing values as zero moves each area's mean and its place within the dataset."""
+    raw = raw_observations(spark, source_dir, ["REF_AREA", "DATABASE_ID", "OBS_VALUE"])
+    keys, value = ["REF_AREA", "DATABASE_ID"], parse_value("OBS_VALUE")
+    areas = raw.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.count_if(value_outcome("OBS_VALUE") == MISSING).alias("n_missing"),
+        F.count(value).alias("n"), F.sum(value).alias("total"), F.avg(F.abs(value)).alias("size"))
+    # One sum serves both means, so they are the same where nothing is missing.
+    areas = areas.withColumns({"avg_filled": F.when(F.col("n") > 0, F.col("total") / F.col("n")),
+                               "avg_reported": F.when(F.col("n") > F.col("n_missing"), F.col("total") / (F.col("n") - F.col("n_missing")))})
+
+    def place(mean: str) -> Column:
+        """1 and the number of areas with a greater mean; a window holds one row per area."""
+        ordered = Window.partitionBy("DATABASE_ID").orderBy(F.col(mean).desc_nulls_last())
+        before = F.lag(mean).over(ordered)
+        return F.struct(F.row_number().over(ordered).alias("turn"),
+                        F.coalesce(before - F.col(mean) <= ROUNDING * F.greatest("size", F.abs(before)), F.lit(False)).alias("tied"))
+
+    placed = areas.withColumns({"f": place("avg_filled"), "r": place("avg_reported")})
+
+    def rank(mean: str, at: str) -> Column:
+        # Equal means share the turn of the first of them.
+        upto = Window.partitionBy("DATABASE_ID").orderBy(f"{at}.turn").rowsBetween(Window.unboundedPreceding, 0)
+        return F.when(F.col(mean).isNotNull(), F.max(F.when(~F.col(f"{at}.tied"), F.col(f"{at}.turn"))).over(upto)).cast("int")
+
+    return placed.select(*keys, "n_rows", "n_missing", "avg_filled", "avg_reported",
+                         rank("avg_filled", "f").alias("rank_filled"), rank("avg_reported", "r").alias("rank_reported"))
+
+
+ZERO_FILL_IMPACT_SQL = f"""
+WITH a AS (
+  SELECT REF_AREA, DATABASE_ID, count(*) AS n_rows, count(*) FILTER (WHERE o = 'missing') AS n_missing,
+         avg(v) AS avg_filled, avg(v) FILTER (WHERE o = 'number') AS avg_reported
+  FROM (SELECT *, {PARSED_VALUE_SQL} AS v, {VALUE_OUTCOME_SQL} AS o FROM raw_observations) GROUP BY ALL)
+SELECT a.*, CASE WHEN avg_filled IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM a b WHERE b.DATABASE_ID IS NOT DISTINCT FROM a.DATABASE_ID
+              AND b.avg_filled > a.avg_filled + {ROUNDING} * abs(a.avg_filled)) AS INTEGER) END AS rank_filled,
+       CASE WHEN avg_reported IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM a b WHERE b.DATABASE_ID IS NOT DISTINCT FROM a.DATABASE_ID
+              AND b.avg_reported > a.avg_reported + {ROUNDING} * abs(a.avg_reported)) AS INTEGER) END AS rank_reported
+FROM a
+"""
