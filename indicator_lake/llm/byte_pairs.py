@@ -33,7 +33,9 @@ ALWAYS_SPLIT = r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=\S)(?=\s)"
 
 LEAF_CHARS = 1024
 LEAF_TOKENS = 1 << 16
-BATCH_BYTES = 8 << 20
+# Texts are coded about so many bytes at a time: their ids and decoded bytes take several times the room, in Python and
+# in the executor that receives them.
+BATCH_BYTES = 1 << 20
 
 
 class Codec:
@@ -145,6 +147,7 @@ def decode_tokens(encoded: DataFrame, ranks: str, key: str = "doc_id") -> DataFr
 def recode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``encode_texts`` and ``decode_tokens`` in one pass, so that a task needs one Python worker and one codec."""
     def recoded(batches):
+        pa.default_memory_pool().release_unused()  # what earlier tasks left in this worker
         codec = _codec(ranks)
         for whole in batches:
             for batch in _pieces(whole, "text"):

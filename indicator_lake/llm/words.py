@@ -63,7 +63,8 @@ def slices(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, np.n
     """Cut a string column into runs of whole texts: (first row, bytes, text offsets in them).
 
     A run has about ``size`` bytes. Null texts are empty. A text longer than a
-    run gets one of its own.
+    run gets one of its own. After the last one, memory that Arrow holds in
+    reserve goes back to the system, since workers outlive their tasks.
     """
     size = size or SLICE_BYTES
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -78,6 +79,7 @@ def slices(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, np.n
         end = min(max(end, at + 1), len(texts))
         yield at, raw[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 def word_starts(raw: np.ndarray, offsets: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
