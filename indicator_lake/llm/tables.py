@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_lake.runtime import DEFAULT_BROADCAST_BYTES, row_width, scratch_path, ship_package
+from indicator_lake.runtime import DEFAULT_BROADCAST_BYTES, row_width, scratch_path, ship_package, small_batches
 
 # Bits of one row of a key filter, as Spark's bitmap functions build them.
 BLOCK_BITS = 32768
@@ -18,17 +18,10 @@ BLOCK_BITS = 32768
 MAX_BLOCKS = 8192
 
 
-# Most bytes of texts sent to Python at a time, unless the session has a size of its own. A task holds
-# several such batches, on both sides, and Spark's own limit of 64 MiB takes much of a small executor.
-BATCH_BYTES = 8 << 20
-BATCH_SETTING, BATCH_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder. Python operators can run on it: the package is shipped, and batches are small."""
     ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, BATCH_DEFAULT).rstrip("b") == BATCH_DEFAULT:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
