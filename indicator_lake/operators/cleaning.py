@@ -2,7 +2,8 @@
 
 Every report here is one scan of the raw table followed by aggregations over
 shrinking data: rows are first combined per (key, value) inside each task, so
-neither a hot value nor a hot key reaches one task whole.
+neither a hot value nor a hot key reaches one task whole. Only reports that
+compare whole rows deal them out first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,19 @@ from ..functions.values import FOUR_DIGIT_YEAR_PATTERN, JUNK, parse_value, value
 from ..lake import CELL_KEYS, RAW_OBSERVATION_COLUMNS
 
 
+# Whole rows are compared in tasks of about this many, so that the memory of a task does not grow with the table.
+ROWS_PER_TASK = 500_000
+
+
+def _dealt(raw: DataFrame, columns) -> DataFrame:
+    """Rows dealt so that equal ones meet in one task.
+
+    Nearly all rows differ, so combining them before the shuffle would only
+    hold a whole piece of a file in memory.
+    """
+    return raw.repartition(1 + raw.count() // ROWS_PER_TASK, *columns)
+
+
 def fill_missing(df: DataFrame, fills: dict) -> DataFrame:
     """Replace nulls (and NaN in floating columns) with the given values."""
     return df.fillna(fills)
@@ -97,7 +111,7 @@ def duplicate_row_report(raw: DataFrame, group: str = "DATABASE_ID", columns=RAW
 
     Rows are equal when every column is equal, null equal to null.
     """
-    per_row = raw.groupBy(*columns).agg(F.count("*").alias("_c"))
+    per_row = _dealt(raw, columns).groupBy(*columns).agg(F.count("*").alias("_c"))
     return per_row.groupBy(group).agg(
         F.sum("_c").cast("long").alias("n_rows"),
         F.count("*").alias("n_distinct_rows"),
@@ -143,4 +157,4 @@ def union_datasets(*dfs: DataFrame) -> DataFrame:
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Exact repeated rows collapsed to one (null equal to null)."""
-    return raw.dropDuplicates()
+    return _dealt(raw, raw.columns).dropDuplicates()

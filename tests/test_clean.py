@@ -71,3 +71,12 @@ def test_trusted_zone_keeps_every_dataset_value(spark, tmp_path, fmt):
     got = sorted(clean.run_clean(spark, raw, lake).collect(), key=str)
     assert sorted(map(tuple, got), key=str) == sorted([("", 2000, 1.0, "A"), ("D/1", 2001, 2.0, "B"),
                                                         ("D/1", None, None, None)], key=str)
+
+
+def test_whole_rows_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    from indicator_lake.operators import cleaning
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    once = spark.range(1000).selectExpr("cast(id as string) as a", "if(id % 2 = 0, null, 'x') as b")
+    rows = cleaning.distinct_rows(once.union(once.where("a < 10")))
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 1000 and max(sizes) < 250
