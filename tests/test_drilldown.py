@@ -1,3 +1,4 @@
+import os
 import shutil
 
 import pytest
@@ -26,6 +27,7 @@ def test_further_loads_read_only_their_own_rows(spark, sf0001, tmp_path):
     def load(some):
         for f in some:
             shutil.copy(f, landed / f.name)
+            os.utime(landed / f.name, (1_700_000_000 + files.index(f),) * 2)  # batches take files in the order of their times
         drilldown.run_drilldown(spark, str(tmp_path), store, checkpoint, files_per_batch=1, merge_every=2).awaitTermination()
 
     load(files[:3])
