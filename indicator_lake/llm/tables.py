@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_lake.runtime import DEFAULT_BROADCAST_BYTES, row_width, scratch_path, ship_package, small_batches
+from indicator_lake.runtime import DEFAULT_BROADCAST_BYTES, row_width, scratch_path, ship_package, shuffles_deleted, small_batches
 
 # Bits of one row of a key filter, as Spark's bitmap functions build them.
 BLOCK_BITS = 32768
@@ -29,10 +29,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     Later steps then start from files that survive the loss of an executor,
-    instead of computing the rows again.
+    instead of computing the rows again. The shuffle files of the write are
+    deleted with its end: nothing reads them again, and a job of many steps
+    would otherwise keep those of all steps on the executors' disks.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

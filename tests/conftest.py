@@ -22,6 +22,7 @@ def spark():
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.checkpoint.dir", scratch + "/checkpoints")
          .config("spark.sql.warehouse.dir", scratch + "/warehouse")
+         .config("spark.local.dir", scratch + "/local")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
