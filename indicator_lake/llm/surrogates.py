op5_surrogates: search texts for personal data once

Symptom: Replacing personal data took over 1000 CPU seconds for each GB of documents, nearly all of it in regular expressions.
Evidence: On 0.10 GB, tasks took 1131 s a GB (JVM CPU 1014, GC 8, no Python). The long pattern of all entities ran over every text once for the check of surrogates and three times for the rewriting, at about 200 ns a character.
Fix: Four short patterns that fail at the first character of most places now pick the texts worth searching. These are searched once and stored cut at their entities, which both the check and the rewriting read. Texts that name nobody with a title are no longer searched a second time.
Effect: at 0.6 GB of input CPU 818 -> 413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.30 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9414 -> 2414 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 30.23 -> 13.02 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 461 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -10,16 +10,17 @@ the surname is replaced wherever else it stands in that text.
 A check over all distinct entities finds surrogates that two of them share, or
 that are themselves an entity of the corpus. Those entities draw again. Only
 they need a lookup when texts are rewritten; all other texts are rewritten
-where they are.
+where they are. Texts are searched once: those that hold entities are kept, cut
+at them, for both the check and the rewriting.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import secrets
 import unicodedata
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ PATTERNS = {
 # No match starts inside a Latin word, but at a digit, + or (, or where the last match ended; all other places fail fast.
 ANY = r"(?:(?<![a-zA-Z])|(?=[\d+(])|\G)(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
+# Every text with a match of ANY has a match of one of these, few others do. Each fails at the first character of most
+# places, so texts without personal data are passed over for a fraction of what ANY takes.
+SIGNS = (
+    r"@[\p{L}\p{N}-]+\.",
+    r"[0-9a-f]{40}",
+    r"(?=[\d+(])(?:" + "|".join(f"(?:{PATTERNS[kind]})" for kind in ("card", "phone", "social security number", "address")) + ")",
+    r"(?=[ACDFHJLMPRSp])(?:" + "|".join(f"(?:{PATTERNS[kind]})" for kind in ("access key", "password", "name")) + ")",
+)
+
 # Characters are replaced by others of the same group, letters and digits outside them by others of their script.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñšžčřńśźł", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
           "αεηιουω", "βγδζθκλμνξπρστφχψ", "!#$&*?^~")
@@ -118,7 +128,7 @@ def _number(digest: Column, place: Column, digits: int = 2) -> Column:
     return F.conv(F.substring(digest, place % 60 * 2 + 1, F.lit(digits)), 16, 10).cast("int")
 
 
-@cache
+@functools.cache
 def _scripts() -> tuple[str, str, str]:
     """Ranges of code points: where each starts, and the first and number of the characters that replace its own.
 
@@ -227,8 +237,8 @@ def repeated_draws(found: DataFrame, secret: str) -> DataFrame:
     return out
 
 
-def _with_mentions(text: Column) -> Column:
-    """The pattern of all that is replaced in a text: ``ANY``, and the people it names with a title where they stand without."""
+def _with_mentions(found: Column) -> Column:
+    """The pattern of all that is replaced in a text: ``ANY``, and the people among its matches where they stand without a title."""
     def pattern(names: Column) -> Column:
         surnames = F.transform(names, lambda name: F.regexp_extract(name, NAME, 4))
         untitled = F.transform(names, lambda name: F.regexp_replace(name, f"^{TITLES}+", ""))
@@ -237,7 +247,7 @@ def _with_mentions(text: Column) -> Column:
         listed = F.array_join(F.transform(people, lambda name: F.concat(F.lit(r"\Q"), name, F.lit(r"\E"))), "|")
         return F.when(F.size(names) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), listed, F.lit(r")(?![\p{L}\p{N}])"))).otherwise(ANY)
 
-    return _bound(F.filter(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda e: e.rlike(f"^{PATTERNS['name']}$")), pattern)
+    return _bound(F.filter(found, lambda e: e.rlike(f"^{PATTERNS['name']}$")), pattern)
 
 
 def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
@@ -248,29 +258,29 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     other columns hold.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    has = F.coalesce(functools.reduce(Column.__or__, [F.col("text").rlike(sign) for sign in SIGNS]), F.lit(False))
     clean = rows.where(~has).select("row", F.col("text").alias("new_text"), F.lit(0).alias("n_replaced"))
-    found = (rows.where(has).withColumn("pattern", _with_mentions(F.col("text")))
-             .withColumn("found", F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), pieces)))
-    each = found.select(F.sha2("text", 256).alias("of"), F.explode(F.flatten("found")).alias("piece")).select("of", "piece.*").where("key is not null")
+    found = (rows.where(has).withColumn("first", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).withColumn("pattern", _with_mentions(F.col("first")))
+             .withColumn("entities", F.when(F.col("pattern") == ANY, F.col("first")).otherwise(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))))
+    found = stored(found.select("row", F.sha2("text", 256).alias("own"), F.split("text", F.col("pattern"), -1).alias("gaps"),
+                                F.transform("entities", pieces).alias("found")), "texts-with-entities")
+    each = found.select(F.col("own").alias("of"), F.explode(F.flatten("found")).alias("piece")).select("of", "piece.*").where("key is not null")
     again = stored(repeated_draws(each.select("key", "kind", "scope", "plain"), secret), "redrawn")
 
     # Texts that hold an entity drawn again, each with its draws.
     draws = stored(each.select("of", "key").join(again, "key").distinct()
                    .groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("key", "draw"))).alias("draws")), "texts-redrawn")
     blocks = blocks_for(draws.count())
-    own = F.sha2("text", 256)
-    told = tested(found, cell_of(own, blocks), filter_of_cells(draws.select(cell_of(F.col("of"), blocks).alias("cell")).distinct()))
+    told = tested(found, cell_of(F.col("own"), blocks), filter_of_cells(draws.select(cell_of(F.col("of"), blocks).alias("cell")).distinct()))
     plain = told.where("not _maybe").withColumn("draws", F.lit(None).cast("map<string,int>"))
-    looked = told.where("_maybe").join(draws, own == F.col("of"), "left").drop("of")
+    looked = told.where("_maybe").join(draws, F.col("own") == F.col("of"), "left").drop("of")
 
     def new(piece: Column) -> Column:
         draw = F.coalesce(F.try_element_at("draws", piece["key"]), F.lit(0))
         return F.concat(piece["head"], F.when(piece["key"].isNull(), "").otherwise(replacement(piece["kind"], piece["body"], piece["key"], draw, secret)))
 
-    gaps = F.split("text", F.col("pattern"), -1)
     entities = F.transform("found", lambda cut: F.array_join(F.transform(cut, new), ""))
-    joined = F.array_join(F.zip_with(gaps, F.concat(entities, F.array(F.lit(""))), lambda gap, name: F.concat(gap, name)), "")
+    joined = F.array_join(F.zip_with("gaps", F.concat(entities, F.array(F.lit(""))), lambda gap, name: F.concat(gap, name)), "")
     return clean.unionByName(plain.unionByName(looked).select("row", joined.alias("new_text"), F.size("found").alias("n_replaced")))
 
 

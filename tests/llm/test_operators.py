@@ -9,6 +9,7 @@ import unicodedata
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from indicator_lake.llm import (
     byte_pairs,
@@ -297,3 +298,28 @@ def test_surrogates_depend_on_the_secret(spark, tmp_path, monkeypatch):
     assert texts() == texts("one") != texts("two")
     monkeypatch.delenv("SURROGATE_SECRET")
     assert texts() != texts()
+
+
+def test_texts_are_searched_for_entities_once(spark):
+    # Made-up people, numbers and credentials; also texts that only look as if they held some.
+    texts = ["Mr. John Smith, then Smith", "a@b", "mail a.b@c-d.org", "see @someone.else", "ab" * 20, "ab" * 21, "Paris and Mr", "1.2.3", None, "", "a@b.c 10.1.22.255", "a@b.c 10.1.22.255"]
+    rows = spark.createDataFrame([(i % 7 or None, t) for i, t in enumerate(texts)], "id int, text string")
+    new = surrogates.replace_entities(rows, "key")
+    assert "regexp_extract_all(text" not in new._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(((r["row"]["text"] or "", r["new_text"], r["n_replaced"]) for r in new.collect()), key=str)
+    assert len(got) == len(texts)
+    counts = {old: n for old, _, n in got}
+    assert counts == {"Mr. John Smith, then Smith": 2, "a@b": 0, "mail a.b@c-d.org": 1, "see @someone.else": 0, "ab" * 20: 1, "ab" * 21: 0, "Paris and Mr": 0, "1.2.3": 0, "": 0,
+                      "a@b.c 10.1.22.255": 2}
+    assert all(text == old or (not old and text is None) for old, text, n in got if not n)
+    assert len({text for old, text, _ in got if old == texts[-1]}) == 1
+
+
+def test_signs_miss_no_entity(spark):
+    # Made-up entities of each kind, after characters that may stand before them.
+    entities = ["a@b.c", "é_%@ü.org", "𝒜@b.c", "AKIA" + "A1" * 8, "password=x", "Password:ü", "0f" * 20, "4222222222222", "3782 822463 10005", "+33 1 42 68 53 00", "(212) 555-0123",
+                "123-45-6789", "10.1.22.255", "Mr. J. Smith", "Señora Núñez", "Frau van der Berg"]
+    rows = spark.createDataFrame([(before + e,) for e in entities for before in ("", " ", "x", "é", "7", "(", "_", "😀", "a@")], "text string")
+    signs = [F.col("text").rlike(sign).cast("int") for sign in surrogates.SIGNS]
+    found = rows.select("text", F.col("text").rlike(surrogates.ANY).alias("any"), F.greatest(*signs).alias("sign")).collect()
+    assert sum(r["any"] for r in found) > 4 * len(entities) and not [r["text"] for r in found if r["any"] and not r["sign"]]
