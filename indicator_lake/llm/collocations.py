@@ -3,8 +3,8 @@
 A stripe is an associative array: for one prefix of words, how often each word
 comes next. Tasks build the stripes of their texts, and equal prefixes are
 merged word by word. The stripe of the empty prefix counts single words; it
-tells which words can be part of a frequent phrase, so that longer prefixes are
-only followed where their words are frequent, then where their pairs are. The
+tells which words can be part of a frequent phrase. Phrases grow word by word:
+each length is only followed where the phrases one word shorter are frequent. The
 merged stripes give the frequent phrases, the counts of their parts, and the
 most frequent longer phrase around each.
 """
@@ -114,8 +114,8 @@ def _slice_stripes(raw: np.ndarray, offsets: np.ndarray, languages: np.ndarray,
     return owner[edges] // len(some), prefixes, part[edges], np.append(edges, len(keys)), words.take(pa.array(following)), counts
 
 
-def stripes(docs: DataFrame, lengths: tuple[int, ...], known: Known | None = None) -> DataFrame:
-    """Stripes of each slice of ``docs`` (lang, text): ``lang``, ``prefix``, ``part``, ``next`` and ``count``.
+def stripes(docs: DataFrame, length: int, known: Known | None = None) -> DataFrame:
+    """Stripes of the prefixes of ``length`` words in each slice of ``docs`` (lang, text): ``lang``, ``prefix``, ``part``, ``next`` and ``count``.
 
     ``next`` holds the next words joined by spaces, which takes a third of the
     room of an array, and ``count`` the array of their counts. With ``known``, only for phrases all of whose parts of that length are frequent.
@@ -127,13 +127,12 @@ def stripes(docs: DataFrame, lengths: tuple[int, ...], known: Known | None = Non
             languages = batch.column("lang").dictionary_encode()
             codes, names = languages.indices.to_numpy().astype(np.int64), languages.dictionary
             for at, raw, offsets in slices(batch.column("text"), LARGE_SLICE_BYTES):
-                for length in lengths:
-                    found = _slice_stripes(raw, offsets, codes[at:at + len(offsets) - 1], length, shared.value)
-                    if found:
-                        language, prefixes, part, ends, following, counts = found
-                        following, counts = (pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), x) for x in (following, pa.array(counts.astype(np.int32))))
-                        yield pa.RecordBatch.from_arrays([names.take(pa.array(language)), prefixes, pa.array(part.astype(np.int32)), pc.binary_join(following, " "), counts],
-                                                         names=["lang", "prefix", "part", "next", "count"])
+                found = _slice_stripes(raw, offsets, codes[at:at + len(offsets) - 1], length, shared.value)
+                if found:
+                    language, prefixes, part, ends, following, counts = found
+                    following, counts = (pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), x) for x in (following, pa.array(counts.astype(np.int32))))
+                    yield pa.RecordBatch.from_arrays([names.take(pa.array(language)), prefixes, pa.array(part.astype(np.int32)), pc.binary_join(following, " "), counts],
+                                                     names=["lang", "prefix", "part", "next", "count"])
 
     return docs.mapInArrow(build, "lang string, prefix string, part int, next string, count array<int>")
 
@@ -172,19 +171,17 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).cast("string").alias("text")).where("text is not null")
     partitions = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PARTITION
-    words = stored(merged(stripes(docs, (0,)), partitions).select("lang", F.col("next").alias("phrase"), "count"), "words")
+    words = stored(merged(stripes(docs, 0), partitions).select("lang", F.col("next").alias("phrase"), "count"), "words")
     sizes = stored(words.groupBy("lang").agg(F.sum("count").alias("n")), "language-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     found = [words.where(F.col("count") >= least).withColumn("length", F.lit(1))]
-    known, length = _known(found[0], 1, total, np.zeros(0, np.uint64)), 1
-    for lengths in ((1,), tuple(range(2, longest))):
-        if not lengths or max(lengths) >= longest:
-            continue
-        phrases = merged(stripes(docs, lengths, known), partitions).where(F.col("count") >= least)
-        phrases = phrases.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "count", (F.size(F.split("prefix", " ")) + 1).alias("length"))
+    hot = np.zeros(0, np.uint64)
+    for length in range(1, longest):
+        known = _known(found[-1], length, total, hot)
+        phrases = merged(stripes(docs, length, known), partitions).where(F.col("count") >= least)
+        phrases = phrases.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "count", F.lit(length + 1).alias("length"))
         found.append(stored(phrases, "phrases"))
-        if lengths == (1,) and longest > 2:
-            known = _known(found[-1], 2, total, known.hot)
+        hot = known.hot
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)

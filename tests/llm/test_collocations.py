@@ -50,3 +50,13 @@ def test_phrases_equal_counts_of_every_phrase(spark, rows, least, covered, most,
 def test_no_text(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
     assert collocations.collocations(spark.createDataFrame([(None, None)], "lang string, text string")).count() == 0
+
+
+def test_longer_phrases_are_only_counted_where_shorter_ones_are_frequent(spark, monkeypatch):
+    rng = random.Random(6)
+    text = " ".join(rng.choice("abcdef") for _ in range(2500))  # all pairs of words are frequent, no three words are
+    sent, build = [], collocations.stripes
+    monkeypatch.setattr(collocations, "stripes", lambda *args: sent.append(build(*args)) or sent[-1])
+    phrases, _ = collocations.frequent_phrases(spark.createDataFrame([("en", text)], "lang string, text string"))
+    assert {r["length"]: r["count"] for r in phrases.groupBy("length").count().collect()} == {1: 6, 2: 36}
+    assert [r["prefix"] for found in sent for r in found.collect() if r["prefix"].count(" ") == 2] == []
